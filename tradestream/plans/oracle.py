@@ -1,0 +1,17 @@
+"""Reference SQL statements of the named jobs, collected by job name."""
+
+from __future__ import annotations
+
+from tradestream.plans import log_jobs, serving_jobs, store_jobs, symbol_jobs
+
+_MODULES = (store_jobs, symbol_jobs, serving_jobs, log_jobs)
+
+
+def reference_sql() -> dict[str, str]:
+    """``{job name: DuckDB SQL}`` for every job whose result SQL can state exactly."""
+    out: dict[str, str] = {}
+    for module in _MODULES:
+        for attr in dir(module):
+            if attr.endswith("_SQL") and not attr.startswith("SQL_"):
+                out[attr[: -len("_SQL")].lower()] = getattr(module, attr)
+    return out
