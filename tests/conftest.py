@@ -14,6 +14,7 @@ from tradestream.sources.tables import TRADE_TABLES, table_path
 
 
 def data_root(scale: str = "sf0.01") -> str:
+    """A folder of landed tables: ``sf0.001``, ``sf0.01``, ``sf0.1``, or ``odd`` (nulls, repeats)."""
     base = os.environ["TEST_DATA_DIR"]
     return os.path.join(base, scale)
 
@@ -40,17 +41,22 @@ def root():
     return data_root("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(root):
+def duck_over(folder: str):
+    """A DuckDB connection with the landed tables of ``folder`` as views named after them."""
     import duckdb
 
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for name in TRADE_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(root, name)}')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(folder, name)}')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck(root):
+    return duck_over(root)
+
+
 def normalize(value):
     """Comparable form of a cell: timestamps as UTC epoch microseconds, arrays as tuples."""
     import datetime as dt

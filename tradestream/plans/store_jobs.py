@@ -76,7 +76,7 @@ def conditions_text_job(spark: SparkSession, root: str) -> DataFrame:
 CONDITIONS_TEXT_SQL = f"""
 SELECT uuid, CASE WHEN trade_conditions IS NULL THEN NULL
   ELSE '[' || coalesce(array_to_string(list_transform(trade_conditions,
-        x -> CASE WHEN x IS NULL THEN 'null' ELSE to_json(x)::VARCHAR END), ','), '') || ']' END
+        lambda x: CASE WHEN x IS NULL THEN 'null' ELSE to_json(x)::VARCHAR END), ','), '') || ']' END
   AS conditions_text
 FROM {c.SQL_DISTINCT_WRITES}
 """

@@ -188,3 +188,35 @@ def frames_to_message_log_job(spark: SparkSession, root: str) -> DataFrame:
     q = jobs.start_producer(read_replay(spark, src, FRAME_SCHEMA), out, trigger=DRAIN)
     jobs.await_all(spark, [q])
     return spark.read.parquet(out.path("messages")).select("frame_id", "value")
+
+
+# A row of micro-batch b is dropped when its 10-second window ended at or
+# before the watermark after batch b - 1 (greatest trade time so far minus 10 s).
+_ACCEPTED_WINDOW_ROWS_SQL = """
+WITH t AS (SELECT DISTINCT ON (uuid) * FROM trade_writes),
+b AS (SELECT batch_id, max(epoch_us(trade_ts)) AS m FROM t GROUP BY batch_id),
+wm AS (SELECT batch_id,
+              max(m) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 10000000 AS before,
+              max(m) OVER () - 10000000 AS final
+       FROM b),
+r AS (SELECT t.symbol, (epoch_us(t.trade_ts) // 10000000) * 10000000 AS ws, t.price * t.volume AS x, wm.final
+      FROM t JOIN wm USING (batch_id)
+      WHERE wm.before IS NULL OR (epoch_us(t.trade_ts) // 10000000) * 10000000 + 10000000 > wm.before)
+"""
+
+STREAM_WINDOWED_AVERAGE_UPDATE_SQL = _ACCEPTED_WINDOW_ROWS_SQL + """
+SELECT symbol, to_timestamp(ws / 1000000) AS window_start, to_timestamp((ws + 10000000) / 1000000) AS window_end,
+       count(*) AS trades, avg(x) AS avg_price_x_volume
+FROM r GROUP BY symbol, ws
+"""
+
+STREAM_WINDOWED_AVERAGE_APPEND_SQL = _ACCEPTED_WINDOW_ROWS_SQL + """
+SELECT symbol, to_timestamp(ws / 1000000) AS window_start, to_timestamp((ws + 10000000) / 1000000) AS window_end,
+       count(*) AS trades, avg(x) AS avg_price_x_volume
+FROM r GROUP BY symbol, ws HAVING ws + 10000000 <= max(final)
+"""
+
+STREAM_RUNNING_AVERAGE_SQL = f"""
+SELECT symbol, count(*) AS trades, avg(price * volume) AS avg_price_x_volume, max(batch_id) AS last_batch_id
+FROM {c.SQL_DISTINCT_WRITES} GROUP BY symbol
+"""
