@@ -50,3 +50,8 @@ def stable_uuid(*parts: Column | str) -> Column:
         F.substring(h, 17, 4),
         F.substring(h, 21, 12),
     )
+
+
+def symbol_bucket(symbol: Column | str = "symbol", buckets: int = 16) -> Column:
+    """Hash bucket of a symbol, for partitioning tables by symbol with a bounded folder count."""
+    return F.pmod(F.xxhash64(_col(symbol)), F.lit(buckets)).cast("int")

@@ -29,6 +29,7 @@ from tradestream.operators.trades import decode_messages, explode_trades, normal
 from tradestream.sources.avro import encode_envelope
 from tradestream.sources.frames import frame_checks
 from tradestream.sources.tables import write_batch
+from tradestream.streaming.tables import trade_log_layout
 
 # Cadence of the live jobs: trades every 5 seconds, means every 10 seconds.
 TRADE_TRIGGER = {"processingTime": "5 seconds"}
@@ -95,7 +96,7 @@ def start_trade_branch(messages: DataFrame, outputs: Outputs, trigger: dict = TR
             "pos",
             "symbol",
         )
-        write_batch(trades, outputs.path("trades"), batch_id, partition_by=["symbol"])
+        write_batch(trade_log_layout(trades), outputs.path("trades"), batch_id, partition_by=["symbol_bucket"])
         batch.unpersist()
 
     return _start(_stamped(messages), "trade_branch", write, outputs, trigger)
