@@ -112,7 +112,7 @@ def duplicate_message_report(messages: DataFrame) -> DataFrame:
         )
         .filter("copies >= 2")
     )
-    payloads = digested.join(dup.select("_digest"), "_digest", "left_semi").select("_digest", "value").dropDuplicates(["_digest"])
+    payloads = digested.join(dup.select("_digest"), "_digest", "left_semi").select("_digest", "value").distinct()
     return dup.join(payloads, "_digest").select("value", "copies", "first_broker_ts", "last_broker_ts")
 
 

@@ -16,9 +16,17 @@ STORE_KEY = ("symbol", "trade_ts")
 WRITE_ORDER = ("batch_id", "write_seq")
 
 
-def distinct_writes(writes: DataFrame) -> DataFrame:
-    """Drop exact repeats of a write; rows with the same ``uuid`` are copies."""
-    return writes.dropDuplicates(["uuid"])
+def distinct_writes(writes: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Drop exact repeats of a write, keeping ``uuid`` and the named columns.
+
+    Rows with the same ``uuid`` are whole-row copies, so a plain distinct over
+    the uuid and any other columns keeps exactly one row per write.  Unlike
+    ``dropDuplicates(["uuid"])``, which keeps the other columns through
+    ``first()`` buffers and sorts on both sides of the shuffle, this runs as a
+    hash aggregate with a map-side combine and reads only the named columns.
+    """
+    keep = ["uuid", *[c for c in (columns or writes.columns) if c != "uuid"]]
+    return writes.select(*keep).distinct()
 
 
 def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:

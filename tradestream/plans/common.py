@@ -29,8 +29,9 @@ def writes(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "trade_writes")
 
 
-def unique_writes(spark: SparkSession, root: str) -> DataFrame:
-    return distinct_writes(writes(spark, root))
+def unique_writes(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """The write log without exact repeats: ``uuid`` plus the named columns (all when none)."""
+    return distinct_writes(writes(spark, root), columns or None)
 
 
 def stored(spark: SparkSession, root: str) -> DataFrame:

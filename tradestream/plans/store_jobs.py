@@ -22,7 +22,7 @@ WRITE_COLUMNS = [
 
 def running_average_job(spark: SparkSession, root: str) -> DataFrame:
     """Mean trade value per symbol over every distinct write, collisions and late rows included."""
-    return agg.running_average(c.unique_writes(spark, root)).select("symbol", "trades", "avg_price_x_volume")
+    return agg.running_average(c.unique_writes(spark, root, "symbol", "price", "volume")).select("symbol", "trades", "avg_price_x_volume")
 
 
 RUNNING_AVERAGE_SQL = f"""
@@ -33,7 +33,7 @@ FROM {c.SQL_DISTINCT_WRITES} GROUP BY symbol
 
 def average_history_job(spark: SparkSession, root: str) -> DataFrame:
     """Cumulative mean per symbol at the end of each micro-batch in which it traded."""
-    return agg.average_history(c.unique_writes(spark, root), "batch_id")
+    return agg.average_history(c.unique_writes(spark, root, "symbol", "batch_id", "price", "volume"), "batch_id")
 
 
 AVERAGE_HISTORY_SQL = f"""
@@ -49,7 +49,7 @@ FROM b WINDOW w AS (PARTITION BY symbol ORDER BY batch_id ROWS BETWEEN UNBOUNDED
 
 def windowed_average_job(spark: SparkSession, root: str) -> DataFrame:
     """Mean trade value per symbol in 10-second event-time windows."""
-    return agg.windowed_average(c.unique_writes(spark, root), 10)
+    return agg.windowed_average(c.unique_writes(spark, root, "symbol", "trade_ts", "price", "volume"), 10)
 
 
 WINDOWED_AVERAGE_SQL = f"""
@@ -62,7 +62,7 @@ FROM {c.SQL_DISTINCT_WRITES} GROUP BY 1, 2, 3
 
 def trade_notional_job(spark: SparkSession, root: str) -> DataFrame:
     """Price times volume for every distinct write."""
-    return c.unique_writes(spark, root).select("uuid", "symbol", notional().alias("price_x_volume"))
+    return c.unique_writes(spark, root, "symbol", "price", "volume").select("uuid", "symbol", notional().alias("price_x_volume"))
 
 
 TRADE_NOTIONAL_SQL = f"SELECT uuid, symbol, price * volume AS price_x_volume FROM {c.SQL_DISTINCT_WRITES}"
@@ -70,7 +70,7 @@ TRADE_NOTIONAL_SQL = f"SELECT uuid, symbol, price * volume AS price_x_volume FRO
 
 def conditions_text_job(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct write's condition list as compact JSON text."""
-    return c.unique_writes(spark, root).select("uuid", conditions_text("trade_conditions").alias("conditions_text"))
+    return c.unique_writes(spark, root, "trade_conditions").select("uuid", conditions_text("trade_conditions").alias("conditions_text"))
 
 
 CONDITIONS_TEXT_SQL = f"""
@@ -212,12 +212,12 @@ FROM g GROUP BY symbol, sid
 
 def ingestion_lag_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
     """Approximate p50/p95/p99 of ingestion lag per symbol."""
-    return agg.ingestion_lag_quantiles(c.unique_writes(spark, root))
+    return agg.ingestion_lag_quantiles(c.unique_writes(spark, root, "symbol", "trade_ts", "ingestion_ts"))
 
 
 def trade_size_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
     """Approximate p50/p90/p99 of trade value per symbol."""
-    return agg.trade_size_quantiles(c.unique_writes(spark, root))
+    return agg.trade_size_quantiles(c.unique_writes(spark, root, "symbol", "price", "volume"))
 
 
 def distinct_keys_approx_job(spark: SparkSession, root: str) -> DataFrame:
@@ -227,7 +227,7 @@ def distinct_keys_approx_job(spark: SparkSession, root: str) -> DataFrame:
 
 def condition_code_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """How many trades of each symbol carry each condition code."""
-    return agg.condition_code_counts(c.unique_writes(spark, root))
+    return agg.condition_code_counts(c.unique_writes(spark, root, "symbol", "trade_conditions"))
 
 
 CONDITION_CODE_COUNTS_SQL = f"""
@@ -238,7 +238,7 @@ SELECT symbol, code, count(*) AS trades FROM e WHERE code IS NOT NULL GROUP BY s
 
 def key_collision_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Per symbol: writes, keys, writes lost to the key and keys with conflicting values."""
-    return quality.key_collision_report(c.unique_writes(spark, root))
+    return quality.key_collision_report(c.unique_writes(spark, root, "symbol", "trade_ts", "price", "volume"))
 
 
 KEY_COLLISION_REPORT_SQL = f"""
@@ -264,7 +264,7 @@ FROM trade_writes GROUP BY batch_id HAVING count(*) > count(DISTINCT uuid)
 
 def late_trade_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Per symbol: trades stored more than the 10-second watermark delay after they happened."""
-    return quality.late_trade_report(c.unique_writes(spark, root), 10.0)
+    return quality.late_trade_report(c.unique_writes(spark, root, "symbol", "trade_ts", "ingestion_ts"), 10.0)
 
 
 LATE_TRADE_REPORT_SQL = f"""
@@ -277,7 +277,7 @@ FROM {c.SQL_DISTINCT_WRITES} GROUP BY symbol
 
 def ingestion_lag_stats_job(spark: SparkSession, root: str) -> DataFrame:
     """Hourly ingestion lag: rows, mean and max lag, and trades stamped ahead of processing."""
-    return quality.ingestion_lag_stats(c.unique_writes(spark, root))
+    return quality.ingestion_lag_stats(c.unique_writes(spark, root, "trade_ts", "ingestion_ts"))
 
 
 INGESTION_LAG_STATS_SQL = f"""
@@ -291,7 +291,7 @@ FROM {c.SQL_DISTINCT_WRITES} GROUP BY 1
 
 def batch_write_stats_job(spark: SparkSession, root: str) -> DataFrame:
     """Per micro-batch: time, distinct rows, symbols and trade-time spread."""
-    return quality.batch_write_stats(c.unique_writes(spark, root))
+    return quality.batch_write_stats(c.unique_writes(spark, root, "batch_id", "ingestion_ts", "symbol", "trade_ts"))
 
 
 BATCH_WRITE_STATS_SQL = f"""

@@ -14,7 +14,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradestream.operators.store import distinct_writes, last_per_key
+from tradestream.operators.store import last_per_key
 from tradestream.plans import common as c
 from tradestream.schemas import FRAME_SCHEMA, MESSAGE_SCHEMA, TRADE_WRITE_SCHEMA
 from tradestream.session import new_work_dir
@@ -24,6 +24,8 @@ from tradestream.streaming.sources import land_for_replay, message_chunk, read_r
 from tradestream.streaming.tables import read_trade_table
 
 DRAIN = {"availableNow": True}
+# Write-log columns the windowed means read.
+_WINDOW_COLUMNS = ("symbol", "trade_ts", "price", "volume", "batch_id")
 # Records per replayed micro-batch of the message log: the live job's cap.
 MAX_RECORDS_PER_BATCH = 1000
 # Frames replayed per micro-batch: six hours of arrivals.
@@ -154,12 +156,12 @@ def stream_running_average_job(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_windowed_average_update_job(spark: SparkSession, root: str) -> DataFrame:
     """10-second windowed means as the live stream reports them in update mode, one micro-batch per batch id."""
-    return windowed_means_as_streamed(distinct_writes(c.writes(spark, root)), "batch_id", 10, 10, "update")
+    return windowed_means_as_streamed(c.unique_writes(spark, root, *_WINDOW_COLUMNS), "batch_id", 10, 10, "update")
 
 
 def stream_windowed_average_append_job(spark: SparkSession, root: str) -> DataFrame:
     """10-second windowed means as the live stream emits them in append mode, one micro-batch per batch id."""
-    return windowed_means_as_streamed(distinct_writes(c.writes(spark, root)), "batch_id", 10, 10, "append")
+    return windowed_means_as_streamed(c.unique_writes(spark, root, *_WINDOW_COLUMNS), "batch_id", 10, 10, "append")
 
 
 def _land_frames(spark: SparkSession, root: str, work: str) -> str:

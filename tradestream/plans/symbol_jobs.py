@@ -55,7 +55,7 @@ WHERE ticker NOT IN (SELECT symbol FROM symbol_catalogue) GROUP BY ticker
 
 def subscribed_trades_job(spark: SparkSession, root: str) -> DataFrame:
     """Distinct written trades of subscribed symbols."""
-    trades = c.unique_writes(spark, root).select("uuid", "symbol", "trade_ts", "price", "volume")
+    trades = c.unique_writes(spark, root, "symbol", "trade_ts", "price", "volume")
     kept = sym.subscribed_trades(trades, c.requests(spark, root), c.catalogue(spark, root))
     return kept.select("uuid", "symbol", "trade_ts", "price", "volume")
 
