@@ -27,45 +27,36 @@ def activity_sessions(
     A session starts at a symbol's first trade and at every trade more than
     the gap after the previous one.  Output: one row per session with its
     first and last trade time, trade count and total volume.
-    """
-    rows = stored.select("symbol", "trade_ts", "volume").withColumn(
-        "_slice", utc_floor("trade_ts", slice_seconds)
-    )
-    in_slice = Window.partitionBy("symbol", "_slice").orderBy("trade_ts")
-    by_slice = Window.partitionBy("symbol").orderBy("_slice")
 
-    # Previous trade time: inside the slice, else the last trade of an earlier slice.
-    slice_last = rows.groupBy("symbol", "_slice").agg(F.max("trade_ts").alias("_last"))
-    carry = slice_last.select(
-        "symbol", "_slice", F.lag("_last").over(by_slice).alias("_prev_slice_last")
-    )
+    Inside each (symbol, slice) a window pass cuts the rows into segments at
+    every gap and at the slice's first row, and the segments are summed.
+    The same gap rule then runs over the segments, ordered per symbol: a
+    segment starts a session when it begins more than the gap after the
+    previous segment ended.  Every segment begins at a slice start or after
+    a gap, so a symbol has at most span / slice + span / gap segments,
+    however many trades it has.
+    """
     gap = F.make_dt_interval(secs=F.lit(gap_seconds))
-    flagged = (
-        rows.withColumn("_prev", F.lag("trade_ts").over(in_slice))
-        .join(carry, ["symbol", "_slice"])
-        .withColumn("_prev", F.coalesce("_prev", "_prev_slice_last"))
-        .withColumn("_starts", F.col("_prev").isNull() | (F.col("trade_ts") > F.col("_prev") + gap))
-        .drop("_prev", "_prev_slice_last")
-    )
-
-    # Session start: the last start so far inside the slice, else the last start of an earlier slice.
-    start_here = F.when(F.col("_starts"), F.col("trade_ts"))
-    slice_starts = flagged.groupBy("symbol", "_slice").agg(F.max(start_here).alias("_slice_start"))
-    carry_start = slice_starts.select(
-        "symbol",
-        "_slice",
-        F.max("_slice_start").over(by_slice.rowsBetween(Window.unboundedPreceding, -1)).alias("_carried"),
+    rows = stored.select("symbol", "trade_ts", "volume").withColumn("_slice", utc_floor("trade_ts", slice_seconds))
+    in_slice = Window.partitionBy("symbol", "_slice").orderBy("trade_ts")
+    prev = F.lag("trade_ts").over(in_slice)
+    cut = F.when(prev.isNull() | (F.col("trade_ts") > prev + gap), F.col("trade_ts"))
+    rows = rows.withColumn("_segment", F.max(cut).over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
+    segments = rows.groupBy("symbol", "_slice", "_segment").agg(
+        F.max("trade_ts").alias("_last"),
+        F.count(F.lit(1)).alias("_trades"),
+        F.sum("volume").alias("_volume"),
     )
-    upto = in_slice.rowsBetween(Window.unboundedPreceding, 0)
-    sessions = (
-        flagged.withColumn("_start", F.max(start_here).over(upto))
-        .join(carry_start, ["symbol", "_slice"])
-        .withColumn("session_start", F.coalesce("_start", "_carried"))
+    per_symbol = Window.partitionBy("symbol").orderBy("_segment")
+    prev_last = F.lag("_last").over(per_symbol)
+    starts = F.when(prev_last.isNull() | (F.col("_segment") > prev_last + gap), F.col("_segment"))
+    sessions = segments.withColumn(
+        "session_start", F.max(starts).over(per_symbol.rowsBetween(Window.unboundedPreceding, 0))
     )
     return sessions.groupBy("symbol", "session_start").agg(
-        F.max("trade_ts").alias("session_end"),
-        F.count(F.lit(1)).alias("trades"),
-        F.sum("volume").alias("total_volume"),
+        F.max("_last").alias("session_end"),
+        F.sum("_trades").alias("trades"),
+        F.sum("_volume").alias("total_volume"),
     )
 
 
