@@ -93,53 +93,79 @@ def _read_string(buf: bytes, pos: int) -> tuple[str, int]:
         raise CorruptRecord("string is not UTF-8") from exc
 
 
-def _read_double(buf: bytes, pos: int) -> tuple[float, int]:
-    if pos + 8 > len(buf):
-        raise CorruptRecord("short double")
-    return struct.unpack_from("<d", buf, pos)[0], pos + 8
+def _read_small(buf: bytes, pos: int) -> tuple[int, int]:
+    """A long, with a fast path for the one-byte values (counts, branches, short lengths)."""
+    b = buf[pos]
+    if b < 0x80:
+        return (b >> 1) ^ -(b & 1), pos + 1
+    return _read_long(buf, pos)
 
 
-def _read_array(buf: bytes, pos: int, read_item) -> tuple[list, int]:
-    """Avro array: blocks of items ended by a zero count.
+def _read_conditions(buf: bytes, pos: int) -> tuple[list, int]:
+    """The array of nullable condition strings."""
+    items: list = []
+    n = len(buf)
+    while True:
+        count, pos = _read_small(buf, pos)
+        if count == 0:
+            return items, pos
+        if count < 0:
+            count = -count
+            _, pos = _read_long(buf, pos)
+        for _ in range(count):
+            branch, pos = _read_small(buf, pos)
+            if branch == 0:
+                items.append(None)
+            elif branch == 1:
+                size, pos = _read_small(buf, pos)
+                end = pos + size
+                if size < 0 or end > n:
+                    raise CorruptRecord("bad string length")
+                items.append(buf[pos:end].decode("utf-8"))
+                pos = end
+            else:
+                raise CorruptRecord("bad union branch in conditions")
+
+
+def _read_trades(buf: bytes, pos: int) -> tuple[list, int]:
+    """The data array: blocks of trades ended by a zero count.
 
     A negative count means the block also carries its size in bytes, which is
     read and not needed here.
     """
-    items: list = []
+    trades: list = []
+    append = trades.append
+    unpack = struct.unpack_from
+    n = len(buf)
     while True:
-        count, pos = _read_long(buf, pos)
+        count, pos = _read_small(buf, pos)
         if count == 0:
-            return items, pos
+            return trades, pos
         if count < 0:
             count = -count
             _, pos = _read_long(buf, pos)
         for _ in range(count):
-            item, pos = read_item(buf, pos)
-            items.append(item)
-
-
-def _read_condition(buf: bytes, pos: int) -> tuple[str | None, int]:
-    branch, pos = _read_long(buf, pos)
-    if branch == 0:
-        return None, pos
-    if branch == 1:
-        return _read_string(buf, pos)
-    raise CorruptRecord("bad union branch in conditions")
-
-
-def _read_trade(buf: bytes, pos: int) -> tuple[dict, int]:
-    branch, pos = _read_long(buf, pos)
-    if branch == 0:
-        conditions, pos = _read_array(buf, pos, _read_condition)
-    elif branch == 1:
-        conditions = None
-    else:
-        raise CorruptRecord("bad union branch for c")
-    p, pos = _read_double(buf, pos)
-    s, pos = _read_string(buf, pos)
-    t, pos = _read_long(buf, pos)
-    v, pos = _read_double(buf, pos)
-    return {"c": conditions, "p": p, "s": s, "t": t, "v": v}, pos
+            branch, pos = _read_small(buf, pos)
+            if branch == 0:
+                conditions, pos = _read_conditions(buf, pos)
+            elif branch == 1:
+                conditions = None
+            else:
+                raise CorruptRecord("bad union branch for c")
+            if pos + 8 > n:
+                raise CorruptRecord("short double")
+            p = unpack("<d", buf, pos)[0]
+            size, pos = _read_small(buf, pos + 8)
+            end = pos + size
+            if size < 0 or end > n:
+                raise CorruptRecord("bad string length")
+            symbol = buf[pos:end].decode("utf-8")
+            t, pos = _read_long(buf, end)
+            if pos + 8 > n:
+                raise CorruptRecord("short double")
+            v = unpack("<d", buf, pos)[0]
+            pos += 8
+            append({"c": conditions, "p": p, "s": symbol, "t": t, "v": v})
 
 
 def decode_envelope_bytes(buf: bytes | None) -> dict:
@@ -147,11 +173,11 @@ def decode_envelope_bytes(buf: bytes | None) -> dict:
     if buf is None:
         return {"ok": False, "data": None, "type": None}
     try:
-        data, pos = _read_array(buf, 0, _read_trade)
+        data, pos = _read_trades(buf, 0)
         type_, pos = _read_string(buf, pos)
         if pos != len(buf):
             raise CorruptRecord("bytes left over")
-    except (CorruptRecord, RecursionError):
+    except (CorruptRecord, IndexError, UnicodeDecodeError):
         return {"ok": False, "data": None, "type": None}
     return {"ok": True, "data": data, "type": type_}
 
