@@ -136,6 +136,21 @@ def ohlcv_bars(stored: DataFrame, bar_seconds: int = 60) -> DataFrame:
     )
 
 
+def vwap_bars(stored: DataFrame, bar_seconds: int = 60) -> DataFrame:
+    """Volume-weighted average price per symbol and bar; null where the bar's volume is zero."""
+    agg = (
+        stored.withColumn("minute", utc_floor("trade_ts", bar_seconds))
+        .groupBy("symbol", "minute")
+        .agg(
+            F.sum(notional()).alias("notional"),
+            F.sum("volume").alias("volume"),
+            F.count(F.lit(1)).alias("trades"),
+        )
+    )
+    vwap = F.when(F.col("volume") != 0, F.col("notional") / F.col("volume"))
+    return agg.select("symbol", "minute", vwap.alias("vwap"), "volume", "notional", "trades")
+
+
 def in_time_range(df: DataFrame, ts_col: str, start: Column, end: Column) -> DataFrame:
     """Rows with ``start <= ts <= end``; a bare-column range reaches the Parquet scan."""
     return df.filter((F.col(ts_col) >= start) & (F.col(ts_col) <= end))

@@ -140,6 +140,19 @@ FROM {c.SQL_STORED} GROUP BY 1, 2
 """
 
 
+def vwap_bars_job(spark: SparkSession, root: str) -> DataFrame:
+    """One-minute volume-weighted average price per symbol from the stored trade table."""
+    return agg.vwap_bars(c.stored(spark, root), 60)
+
+
+VWAP_BARS_SQL = f"""
+SELECT symbol, to_timestamp((epoch_us(trade_ts) // 60000000) * 60) AS minute,
+       CASE WHEN sum(volume) <> 0 THEN sum(price * volume) / sum(volume) END AS vwap,
+       sum(volume) AS volume, sum(price * volume) AS notional, count(*) AS trades
+FROM {c.SQL_STORED} GROUP BY 1, 2
+"""
+
+
 def last_price_grid_job(spark: SparkSession, root: str) -> DataFrame:
     """Hourly last-known price per symbol over the dashboard span, carried forward."""
     return last_price_grid(c.stored(spark, root), c.GRID_START, c.GRID_END, 3600)

@@ -28,8 +28,8 @@ DRAIN = {"availableNow": True}
 _WINDOW_COLUMNS = ("symbol", "trade_ts", "price", "volume", "batch_id")
 # Records per replayed micro-batch of the message log: the live job's cap.
 MAX_RECORDS_PER_BATCH = 1000
-# Frames replayed per micro-batch: six hours of arrivals.
-FRAME_CHUNK_SECONDS = 6 * 3600
+# Frames replayed per micro-batch: twelve hours of arrivals.
+FRAME_CHUNK_SECONDS = 12 * 3600
 # Trade writes replayed per micro-batch: six hours of 5-second batches.
 WRITE_BATCHES_PER_CHUNK = 6 * 720
 

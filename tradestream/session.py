@@ -19,6 +19,22 @@ RECOMMENDED_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Shuffle and scan sizing for a job reading about ``input_bytes``.
+
+    Shuffle partitions are sized so that each holds about
+    ``target_partition_bytes`` before adaptive execution coalesces small ones
+    and splits skewed ones; scans read splits of the same size.
+    """
+    partitions = max(8, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    }
+
+
 def build_session(app: str = "tradestream", master: str | None = None, **conf: str) -> SparkSession:
     """Create (or reuse) a session with the recommended settings applied."""
     builder = SparkSession.builder.appName(app).config("spark.ui.enabled", "false")
