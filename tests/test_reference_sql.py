@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, data_root, duck_over, rows_of_duck, rows_of_spark
-from tradestream.plans.oracle import jobs_with_reference_sql
+from tradestream.plans.sql_statements import jobs_with_reference_sql
 
 # The streaming running mean replays the whole write log through a live query;
 # it is covered with the other streaming jobs on the smallest tables.

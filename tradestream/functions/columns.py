@@ -55,3 +55,11 @@ def stable_uuid(*parts: Column | str) -> Column:
 def symbol_bucket(symbol: Column | str = "symbol", buckets: int = 16) -> Column:
     """Hash bucket of a symbol, for partitioning tables by symbol with a bounded folder count."""
     return F.pmod(F.xxhash64(_col(symbol)), F.lit(buckets)).cast("int")
+
+
+def with_id(df, keys: list[str] | None = None, name: str = "uuid"):
+    """Add an id column: random v4 UUIDs, or, with ``keys``, ids derived from those columns.
+
+    Derived ids give a replayed row the same id, which makes writes idempotent.
+    """
+    return df.withColumn(name, F.expr("uuid()") if not keys else stable_uuid(*keys))

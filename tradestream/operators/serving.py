@@ -28,6 +28,17 @@ def for_symbol(df: DataFrame, symbol: str) -> DataFrame:
     return df.filter(F.col("symbol") == F.lit(symbol))
 
 
+def since(df: DataFrame, ts_col: str, as_of: Clock, minutes: int) -> DataFrame:
+    """Rows at or after the live-view cutoff (``as_of`` minus ``minutes``, whole seconds); no upper bound."""
+    return df.filter(F.col(ts_col) >= cutoff(as_of, minutes))
+
+
+def in_range(df: DataFrame, ts_col: str, as_of: Clock, minutes: int) -> DataFrame:
+    """Rows with ``as_of - minutes <= ts <= as_of``, both ends inclusive."""
+    end = to_utc_timestamp_literal(as_of)
+    return df.filter((F.col(ts_col) >= lookback_start(as_of, minutes * 60)) & (F.col(ts_col) <= end))
+
+
 def price_series(stored: DataFrame, symbol: str, time_col: str = "ingestion_ts") -> DataFrame:
     """Price and time of every stored trade of one symbol."""
     return for_symbol(stored, symbol).select("price", time_col)
@@ -45,17 +56,14 @@ def average_series(means: DataFrame, symbol: str) -> DataFrame:
 
 def recent_trades(writes: DataFrame, symbol: str, as_of: Clock, minutes: int = 1) -> DataFrame:
     """All columns of one symbol's stored trades since the cutoff, ascending by trade time."""
-    since = cutoff(as_of, minutes)
-    candidates = for_symbol(writes, symbol).filter(F.col("trade_ts") >= since)
+    candidates = since(for_symbol(writes, symbol), "trade_ts", as_of, minutes)
     return stored_trades(candidates).select(*TRADE_COLUMNS).orderBy("trade_ts")
 
 
 def recent_averages(means: DataFrame, symbol: str, as_of: Clock, minutes: int = 1) -> DataFrame:
     """One symbol's emitted means since the cutoff, filtered and ordered on emission time."""
-    since = cutoff(as_of, minutes)
     return (
-        for_symbol(means, symbol)
-        .filter(F.col("ingestion_ts") >= since)
+        since(for_symbol(means, symbol), "ingestion_ts", as_of, minutes)
         .select("uuid", "ingestion_ts", "avg_price_x_volume", "symbol")
         .orderBy("ingestion_ts")
     )
@@ -63,9 +71,7 @@ def recent_averages(means: DataFrame, symbol: str, as_of: Clock, minutes: int =
 
 def dashboard_range(stored: DataFrame, as_of: Clock, minutes: int = 30) -> DataFrame:
     """Stored trades of all symbols whose ingestion time lies in ``[as_of - minutes, as_of]``."""
-    end = to_utc_timestamp_literal(as_of)
-    start = lookback_start(as_of, minutes * 60)
-    return stored.filter((F.col("ingestion_ts") >= start) & (F.col("ingestion_ts") <= end)).select(
+    return in_range(stored, "ingestion_ts", as_of, minutes).select(
         "symbol", "trade_ts", "ingestion_ts", "price", "volume"
     )
 
@@ -172,13 +178,10 @@ def live_chart_refresh(
     writes: DataFrame, means: DataFrame, aliases: DataFrame, alias: str, as_of: Clock, minutes: int = 1
 ) -> DataFrame:
     """Resolve a short name, then its labelled trades and means since the cutoff."""
-    since = cutoff(as_of, minutes)
     target = aliases.filter(F.col("alias") == F.lit(alias)).select("symbol", "alias")
-    recent_writes = writes.filter(F.col("trade_ts") >= since).join(
-        target.select("symbol"), "symbol", "left_semi"
-    )
+    recent_writes = since(writes, "trade_ts", as_of, minutes).join(target.select("symbol"), "symbol", "left_semi")
     trades = trade_series(stored_trades(recent_writes), "trade_ts").join(target, "symbol")
-    recent_means = mean_series(means.filter(F.col("ingestion_ts") >= since)).join(target, "symbol")
+    recent_means = mean_series(since(means, "ingestion_ts", as_of, minutes)).join(target, "symbol")
     both = trades.unionByName(recent_means)
     return with_labels(both, "alias").select("symbol", "series", "label", "ts", "value")
 

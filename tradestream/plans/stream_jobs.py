@@ -76,13 +76,13 @@ def stream_processor_run_job(spark: SparkSession, root: str) -> DataFrame:
     """Both branches on one log with separate checkpoints; stored rows against decoded trades per symbol."""
     work = new_work_dir(spark, "processor")
     src = _land_messages(spark, root, work)
-    trade_out = jobs.Outputs(posixpath.join(work, "trades"))
-    mean_out = jobs.Outputs(posixpath.join(work, "means"))
-    queries = [
-        jobs.start_trade_branch(read_replay(spark, src, MESSAGE_SCHEMA), trade_out, DRAIN),
-        jobs.start_mean_branch(read_replay(spark, src, MESSAGE_SCHEMA), mean_out, DRAIN),
-    ]
-    jobs.await_all(spark, queries)
+    out = posixpath.join(work, "out")
+    queries = jobs.run_pipeline(
+        read_replay(spark, src, MESSAGE_SCHEMA), read_replay(spark, src, MESSAGE_SCHEMA), out, DRAIN, DRAIN
+    )
+    jobs.await_all(spark, list(queries))
+    trade_out = jobs.Outputs(posixpath.join(out, "trades"))
+    mean_out = jobs.Outputs(posixpath.join(out, "means"))
     stored = read_trade_table(spark, trade_out.path("trades")).groupBy("symbol").agg(
         F.count(F.lit(1)).alias("stored_trades")
     )

@@ -243,6 +243,23 @@ def start_producer(
     return _start(_deduped_frames(frames, dedupe_delay), "producer", write, outputs, trigger)
 
 
+def run_pipeline(
+    trade_messages: DataFrame,
+    mean_messages: DataFrame,
+    root: str,
+    trade_trigger: dict = TRADE_TRIGGER,
+    mean_trigger: dict = MEAN_TRIGGER,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start the trade and mean branches on one message log, each with its own checkpoint.
+
+    The two streams are separate reads of the same log (each query tracks
+    its own offsets).  Pass the queries to :func:`await_all` to wait for both.
+    """
+    trades = start_trade_branch(trade_messages, Outputs(posixpath.join(root, "trades")), trade_trigger)
+    means = start_mean_branch(mean_messages, Outputs(posixpath.join(root, "means")), mean_trigger)
+    return trades, means
+
+
 def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
     """Wait until every query has stopped; if one fails, stop the others and raise its error."""
     try:
