@@ -154,3 +154,32 @@ def test_producer_messages_decode_to_parsed_frames(spark, small):
     assert decoded.filter(~F.col("ok")).count() == 0
     parsed = feed_jobs.validate_frames_job(spark, small).filter("accepted")
     assert log.count() == parsed.count() == log.select("frame_id").distinct().count()
+
+
+def _frame_rows(items):
+    # Feed frames made up for the test: (chunk, frame_id, seconds after T0, text).
+    return [(chunk, fid, T0 + dt.timedelta(seconds=sec), text) for chunk, fid, sec, text in items]
+
+
+FRAME_A = '{"data":[{"p":1,"s":"A","t":1,"v":2},{"p":2,"s":"A","t":2,"v":1}],"type":"trade"}'
+FRAME_B = '{"data":[{"p":3,"s":"B","t":3,"v":1}],"type":"trade"}'
+
+
+def test_redelivered_frame_in_later_batch_and_after_restart_is_taken_once(spark):
+    from tradestream.schemas import FRAME_SCHEMA
+
+    work = tempfile.mkdtemp(prefix="frames-")
+    src = os.path.join(work, "source")
+    schema = "chunk long, frame_id long, received_at timestamp, frame string"
+    first = spark.createDataFrame(_frame_rows([(0, 1, 0, FRAME_A), (1, 9, 5, "{oops")]), schema)
+    land_for_replay(first.drop("chunk"), src, F.lit(0))
+    out = jobs.Outputs(os.path.join(work, "out"))
+    jobs.await_all(spark, [jobs.start_frame_intake(read_replay(spark, src, FRAME_SCHEMA), out, trigger={"availableNow": True})])
+    # The landing re-delivers frame 1 (same row) in a later file, after a restart.
+    later = spark.createDataFrame(_frame_rows([(2, 1, 0, FRAME_A), (2, 2, 10, FRAME_B)]), schema)
+    land_for_replay(later.drop("chunk"), os.path.join(work, "source"), F.lit(1))
+    jobs.await_all(spark, [jobs.start_frame_intake(read_replay(spark, src, FRAME_SCHEMA), out, trigger={"availableNow": True})])
+    trades = sorted((r.frame_id, r.pos, r.symbol) for r in spark.read.parquet(out.path("trades")).collect())
+    assert trades == [(1, 0, "A"), (1, 1, "A"), (2, 0, "B")]
+    rejects = [(r.frame_id, r.reject_reason) for r in spark.read.parquet(out.path("quarantine")).collect()]
+    assert rejects == [(9, "not_json")]
