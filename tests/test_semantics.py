@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from tradestream.functions.columns import conditions_text, stable_uuid, with_id
 from tradestream.operators.aggregates import running_average
