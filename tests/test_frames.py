@@ -99,7 +99,7 @@ def reference_check(text):
     return None, len(data), rows
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_validation_matches_plain_python(spark, scale):
     frames = distinct_frames(common.frames(spark, data_root(scale))).select("frame_id", "frame")
     got = {r.frame_id: r for r in validate_frames(frames).collect()}
