@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -56,11 +57,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that write tables, streaming checkpoints or lineage cuts put them
     under this folder so that every executor (and a restarted driver) sees
-    them.  There is deliberately no fallback to a machine-local folder.
+    them.  Only a single-machine (``local``) session falls back to a fresh
+    local folder when the setting is unset.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session: its local disk is the storage every task shares.
+        root = tempfile.mkdtemp(prefix="tradestream-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
