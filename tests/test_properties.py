@@ -70,14 +70,13 @@ def simulate_windowed(writes, width=10, delay=10, mode="update"):
     return out
 
 
+@pytest.mark.parametrize("group_size", [2, 17280])
 @pytest.mark.parametrize("mode", ["update", "append"])
 @SETTINGS
 @given(writes=writes_strategy)
-def test_windowed_replay_equals_batch_by_batch_simulation(spark, mode, writes):
-    got = {
-        (r.symbol, _secs(r.window_start)): (r.trades, r.avg_price_x_volume)
-        for r in windowed_means_as_streamed(_frame(spark, writes), output_mode=mode).collect()
-    }
+def test_windowed_replay_equals_batch_by_batch_simulation(spark, mode, group_size, writes):
+    replay = windowed_means_as_streamed(_frame(spark, writes), output_mode=mode, group_size=group_size)
+    got = {(r.symbol, _secs(r.window_start)): (r.trades, r.avg_price_x_volume) for r in replay.collect()}
     want = simulate_windowed(writes, mode=mode)
     assert got.keys() == want.keys()
     for k in want:

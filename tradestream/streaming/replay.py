@@ -7,8 +7,9 @@ the micro-batch of every row (the write log records it), these functions
 compute exactly what the live stream emits, without running one micro-batch
 per batch: the per-batch maxima are a small table (one row per batch), and
 their running maximum is joined back to the rows.  That per-batch table
-grows with the time span covered (one row per 5-second batch), not with the
-number of trades.
+grows with the time span covered (one row per 5-second batch, 17,280 a
+day), not with the number of trades; its running maximum is taken per day
+of batches and then across days.
 """
 
 from __future__ import annotations
@@ -22,8 +23,48 @@ from tradestream.functions.time import utc_floor
 _MICROS = 1_000_000
 
 
+def _running_watermarks(per_batch: DataFrame, batch_col: str, delay_micros: int, group_size: int) -> DataFrame:
+    """Watermark before and after each batch, and after the last one.
+
+    A running maximum over the batches, computed in two levels so that no
+    single task orders every batch: within groups of ``group_size``
+    consecutive batch ids, then across the (far fewer) groups.
+    """
+    delay = F.lit(delay_micros)
+    grouped = per_batch.withColumn("_group", F.floor(F.col(batch_col) / F.lit(group_size)))
+    in_group = Window.partitionBy("_group").orderBy(batch_col)
+    grouped = grouped.select(
+        batch_col,
+        "_group",
+        F.max("_batch_max").over(in_group.rowsBetween(Window.unboundedPreceding, -1)).alias("_before_in_group"),
+        F.max("_batch_max").over(in_group.rowsBetween(Window.unboundedPreceding, 0)).alias("_upto_in_group"),
+    )
+    groups = per_batch.groupBy(F.floor(F.col(batch_col) / F.lit(group_size)).alias("_group")).agg(
+        F.max("_batch_max").alias("_group_max")
+    )
+    across = Window.orderBy("_group")
+    carried = groups.select(
+        "_group",
+        F.max("_group_max").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_before_group"),
+        F.max("_group_max").over(Window.partitionBy()).alias("_final"),
+    )
+    joined = grouped.join(carried, "_group")
+    before = F.greatest("_before_group", "_before_in_group")
+    after = F.greatest("_before_group", "_upto_in_group")
+    return joined.select(
+        batch_col,
+        (before - delay).alias("_watermark_before"),
+        (after - delay).alias("_watermark_after"),
+        (F.col("_final") - delay).alias("_final_watermark"),
+    )
+
+
 def accepted_rows(
-    trades: DataFrame, batch_col: str = "batch_id", width_seconds: int = 10, delay_seconds: int = 10
+    trades: DataFrame,
+    batch_col: str = "batch_id",
+    width_seconds: int = 10,
+    delay_seconds: int = 10,
+    group_size: int = 17280,
 ) -> DataFrame:
     """Rows the live stream keeps, each with its window start and the watermark it met.
 
@@ -33,17 +74,7 @@ def accepted_rows(
     watermark after the previous batch.
     """
     per_batch = trades.groupBy(batch_col).agg(F.max(F.unix_micros("trade_ts")).alias("_batch_max"))
-    # One row per micro-batch: bounded by the time span, not by the trade volume.
-    upto_prev = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
-    upto_here = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, 0)
-    every_batch = Window.partitionBy()
-    delay = F.lit(delay_seconds * _MICROS)
-    marks = per_batch.select(
-        batch_col,
-        (F.max("_batch_max").over(upto_prev) - delay).alias("_watermark_before"),
-        (F.max("_batch_max").over(upto_here) - delay).alias("_watermark_after"),
-        (F.max("_batch_max").over(every_batch) - delay).alias("_final_watermark"),
-    )
+    marks = _running_watermarks(per_batch, batch_col, delay_seconds * _MICROS, group_size)
     start = utc_floor("trade_ts", width_seconds)
     window_end_micros = F.unix_micros(F.col("window_start")) + F.lit(width_seconds * _MICROS)
     return (
@@ -60,6 +91,7 @@ def windowed_means_as_streamed(
     width_seconds: int = 10,
     delay_seconds: int = 10,
     output_mode: str = "update",
+    group_size: int = 17280,
 ) -> DataFrame:
     """Final windowed means per symbol as a live stream with a watermark reports them.
 
@@ -67,7 +99,7 @@ def windowed_means_as_streamed(
     ``append``: only windows closed by the final watermark, each emitted once;
     windows still open after the last batch are absent.
     """
-    kept = accepted_rows(trades, batch_col, width_seconds, delay_seconds)
+    kept = accepted_rows(trades, batch_col, width_seconds, delay_seconds, group_size)
     windows = kept.groupBy("symbol", "window_start").agg(
         F.count(F.lit(1)).alias("trades"),
         F.avg(notional()).alias("avg_price_x_volume"),
