@@ -183,3 +183,22 @@ def test_redelivered_frame_in_later_batch_and_after_restart_is_taken_once(spark)
     assert trades == [(1, 0, "A"), (1, 1, "A"), (2, 0, "B")]
     rejects = [(r.frame_id, r.reject_reason) for r in spark.read.parquet(out.path("quarantine")).collect()]
     assert rejects == [(9, "not_json")]
+
+
+def test_trade_log_compacts_to_the_keyed_table(spark, small):
+    from tradestream.plans import common
+    from tradestream.schemas import MESSAGE_SCHEMA
+    from tradestream.sources.tables import read_current
+    from tradestream.streaming.sources import message_chunk
+    from tradestream.streaming.tables import compact_trade_log, read_trade_table
+
+    work = tempfile.mkdtemp(prefix="compact-")
+    out = jobs.Outputs(os.path.join(work, "out"))
+    src = os.path.join(work, "source")
+    land_for_replay(common.messages(spark, small), src, message_chunk(1000))
+    jobs.await_all(spark, [jobs.start_trade_branch(read_replay(spark, src, MESSAGE_SCHEMA), out, {"availableNow": True})])
+    compact_trade_log(spark, out.path("trades"), os.path.join(work, "table"))
+    table = read_current(spark, os.path.join(work, "table"))
+    assert rows_of_spark(table.select(*sorted(table.columns))) == rows_of_spark(
+        read_trade_table(spark, out.path("trades")).select(*sorted(table.columns))
+    )
