@@ -177,7 +177,13 @@ def start_running_average(trades: DataFrame, outputs: Outputs, trigger: dict = M
 
 
 def windowed_mean_stream(trades: DataFrame, width: str = "10 seconds", delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Streaming mean per symbol in event-time windows, late rows dropped behind the watermark."""
+    """Streaming mean per symbol in event-time windows, late rows dropped behind the watermark.
+
+    Spark drops a row of micro-batch N whose window ended at or before the
+    watermark in effect during micro-batch N-1 (the greatest event time up
+    to micro-batch N-2, minus the delay), and evicts and emits windows
+    against the current watermark.
+    """
     return (
         trades.withWatermark("trade_ts", delay)
         .groupBy("symbol", F.window("trade_ts", width))

@@ -118,3 +118,50 @@ def windowed_means_as_streamed(
     elif output_mode != "update":
         raise ValueError(f"unsupported output mode {output_mode!r}")
     return out.drop("_final_watermark")
+
+
+def exact_replay_chunks(
+    trades: DataFrame,
+    batch_col: str = "batch_id",
+    width_seconds: int = 10,
+    delay_seconds: int = 10,
+    group_size: int = 17280,
+) -> DataFrame:
+    """Each row's replay chunk: consecutive batches that one live micro-batch may take together.
+
+    A micro-batch applies the watermark from before its first batch to all
+    of its rows, which can only keep more rows than batch-by-batch
+    processing.  A batch holding no row that the watermark drops can
+    therefore join the micro-batch before it without changing any result;
+    a batch with such a row must start a new one.  The chunk id is the batch
+    id of the chunk's first batch.
+    """
+    per_batch = trades.groupBy(batch_col).agg(F.max(F.unix_micros("trade_ts")).alias("_batch_max"))
+    marks = _running_watermarks(per_batch, batch_col, delay_seconds * _MICROS, group_size)
+    window_end = (
+        F.floor(F.unix_micros("trade_ts") / F.lit(width_seconds * _MICROS)) * F.lit(width_seconds * _MICROS)
+        + F.lit(width_seconds * _MICROS)
+    )
+    drops = (
+        trades.join(marks, batch_col)
+        .groupBy(batch_col)
+        .agg(F.max((window_end <= F.col("_watermark_before")).cast("int")).alias("_starts"))
+    )
+    first = F.min(batch_col).over(Window.partitionBy())
+    starts = drops.select(
+        batch_col, F.when((F.col("_starts") == 1) | (F.col(batch_col) == first), F.col(batch_col)).alias("_start")
+    )
+    # Running maximum of chunk starts, by batch id (the same two-level layout as the watermarks).
+    by_group = F.floor(F.col(batch_col) / F.lit(group_size))
+    grouped = starts.withColumn("_group", by_group)
+    in_group = Window.partitionBy("_group").orderBy(batch_col).rowsBetween(Window.unboundedPreceding, 0)
+    grouped = grouped.withColumn("_start_in_group", F.max("_start").over(in_group))
+    groups = grouped.groupBy("_group").agg(F.max("_start").alias("_group_start"))
+    carried = groups.select(
+        "_group",
+        F.max("_group_start").over(Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
+    )
+    chunks = grouped.join(carried, "_group").select(
+        batch_col, F.coalesce("_start_in_group", "_carry").alias("_replay_chunk")
+    )
+    return trades.join(chunks, batch_col)
