@@ -76,7 +76,8 @@ def start_trade_branch(messages: DataFrame, outputs: Outputs, trigger: dict = TR
         corrupt = batch.filter(~F.col("ok")).select(
             "topic_partition", "msg_offset", "broker_ts", F.length("value").alias("bytes")
         )
-        write_batch(corrupt, outputs.path("quarantine"), batch_id)
+        if not corrupt.isEmpty():
+            write_batch(corrupt, outputs.path("quarantine"), batch_id)
         exploded = explode_trades(
             batch.filter("ok"), keep=["broker_ts", "topic_partition", "msg_offset", "ingestion_ts"]
         )
