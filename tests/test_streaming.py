@@ -225,3 +225,22 @@ def test_live_windowed_stream_on_real_batches_equals_replay(spark, small, mode):
     ).select("symbol", "window_start", "r.*")
     replay = windowed_means_as_streamed(writes, output_mode=mode)
     assert rows_of_spark(live) == rows_of_spark(replay)
+
+
+def test_replayed_log_keeps_the_per_trigger_cap(spark):
+    from tradestream.plans import common
+    from tradestream.schemas import MESSAGE_SCHEMA
+    from tradestream.streaming.sources import message_chunk
+
+    folder = data_root("sf0.01")
+    work = tempfile.mkdtemp(prefix="cap-")
+    src = os.path.join(work, "source")
+    land_for_replay(common.messages(spark, folder), src, message_chunk(1000))
+    out = jobs.Outputs(os.path.join(work, "out"))
+    q = jobs.start_mean_branch(read_replay(spark, src, MESSAGE_SCHEMA), out, {"availableNow": True})
+    jobs.await_all(spark, [q])
+    sizes = [p["numInputRows"] for p in q.recentProgress if p["numInputRows"]]
+    assert sum(sizes) == common.messages(spark, folder).count()
+    assert len(sizes) >= 2 and max(sizes) <= 1000
+    history = jobs.read_mean_history(spark, out)
+    assert history.groupBy("symbol", "batch_id").count().filter("count > 1").count() == 0
