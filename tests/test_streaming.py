@@ -244,3 +244,23 @@ def test_replayed_log_keeps_the_per_trigger_cap(spark):
     assert len(sizes) >= 2 and max(sizes) <= 1000
     history = jobs.read_mean_history(spark, out)
     assert history.groupBy("symbol", "batch_id").count().filter("count > 1").count() == 0
+
+
+def test_trade_branch_on_a_processing_time_trigger(spark, small):
+    from tradestream.plans import common
+    from tradestream.schemas import MESSAGE_SCHEMA
+    from tradestream.streaming.sources import message_chunk
+    from tradestream.streaming.tables import read_trade_table
+
+    work = tempfile.mkdtemp(prefix="cadence-")
+    src = os.path.join(work, "source")
+    land_for_replay(common.messages(spark, small), src, message_chunk(100))
+    out = jobs.Outputs(os.path.join(work, "out"))
+    q = jobs.start_trade_branch(read_replay(spark, src, MESSAGE_SCHEMA), out, {"processingTime": "1 second"})
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    assert q.exception() is None
+    got = read_trade_table(spark, out.path("trades"))
+    assert got.count() == log_jobs.latest_per_key_job(spark, small).count()
