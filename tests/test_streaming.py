@@ -264,3 +264,99 @@ def test_trade_branch_on_a_processing_time_trigger(spark, small):
     assert q.exception() is None
     got = read_trade_table(spark, out.path("trades"))
     assert got.count() == log_jobs.latest_per_key_job(spark, small).count()
+
+
+def _landed_halves(spark, folder, work):
+    from tradestream.plans import common
+
+    messages = common.messages(spark, folder)
+    middle = messages.agg(((F.min("msg_offset") + F.max("msg_offset")) / 2).cast("long")).first()[0]
+    return messages.filter(F.col("msg_offset") <= middle), messages.filter(F.col("msg_offset") > middle)
+
+
+def test_replayed_mean_trigger_adds_no_history_rows(spark, small):
+    from tradestream.plans.stream_jobs import _drop_last_commit
+    from tradestream.schemas import MESSAGE_SCHEMA
+    from tradestream.streaming.sources import message_chunk
+
+    work = tempfile.mkdtemp(prefix="mean-replay-")
+    src = os.path.join(work, "source")
+    first, second = _landed_halves(spark, small, work)
+    out = jobs.Outputs(os.path.join(work, "out"))
+    land_for_replay(first, src, message_chunk(50))
+    jobs.await_all(spark, [jobs.start_mean_branch(read_replay(spark, src, MESSAGE_SCHEMA), out, {"availableNow": True})])
+    before = jobs.read_mean_history(spark, out).count()
+    _drop_last_commit(spark, out.checkpoint)
+    land_for_replay(second, src, message_chunk(50))
+    jobs.await_all(spark, [jobs.start_mean_branch(read_replay(spark, src, MESSAGE_SCHEMA), out, {"availableNow": True})])
+    history = jobs.read_mean_history(spark, out)
+    assert history.count() > before
+    assert history.groupBy("symbol", "batch_id").count().filter("count > 1").count() == 0
+    assert history.select("uuid").distinct().count() == history.count()
+    straight = stream_jobs.message_log_to_mean_history_job(spark, small)
+    got = {r.symbol: (r.trades, r.avg_price_x_volume) for r in jobs.latest_means(history).collect()}
+    want = {r.symbol: (r.trades, r.avg_price_x_volume) for r in straight.collect()}
+    assert got.keys() == want.keys()
+    assert all(got[k][0] == want[k][0] and got[k][1] == pytest.approx(want[k][1]) for k in want)
+
+
+def test_running_average_keeps_its_state_across_a_restart(spark, small):
+    from tradestream.plans import common
+
+    writes = common.writes(spark, small)
+    middle = writes.agg(((F.min("batch_id") + F.max("batch_id")) / 2).cast("long")).first()[0]
+    work = tempfile.mkdtemp(prefix="avg-restart-")
+    src = os.path.join(work, "source")
+    out = jobs.Outputs(os.path.join(work, "out"))
+    chunk = F.floor(F.col("batch_id") / 1000)
+    land_for_replay(writes.filter(F.col("batch_id") <= middle), src, chunk)
+    jobs.await_all(spark, [jobs.start_running_average(read_replay(spark, src, TRADE_WRITE_SCHEMA), out, {"availableNow": True})])
+    land_for_replay(writes.filter(F.col("batch_id") > middle), src, chunk)
+    jobs.await_all(spark, [jobs.start_running_average(read_replay(spark, src, TRADE_WRITE_SCHEMA), out, {"availableNow": True})])
+    from tradestream.operators.store import last_per_key
+
+    em = last_per_key(spark.read.parquet(out.path("emissions")), ("symbol",), ("batch_id",))
+    got = {r.symbol: (r.trades, r.last_batch_id) for r in em.collect()}
+    distinct = writes.dropDuplicates(["uuid"])
+    want = {r.symbol: (r.n, r.b) for r in distinct.groupBy("symbol").agg(F.count("*").alias("n"), F.max("batch_id").alias("b")).collect()}
+    assert got == want
+
+
+def test_producer_restart_publishes_each_frame_once(spark):
+    from tradestream.operators.trades import decode_messages
+    from tradestream.schemas import FRAME_SCHEMA
+
+    work = tempfile.mkdtemp(prefix="producer-")
+    src = os.path.join(work, "source")
+    schema = "chunk long, frame_id long, received_at timestamp, frame string"
+    out = jobs.Outputs(os.path.join(work, "out"))
+    first = spark.createDataFrame(_frame_rows([(0, 1, 0, FRAME_A), (0, 3, 1, '{"type":"ping"}')]), schema)
+    land_for_replay(first.drop("chunk"), src, F.lit(0))
+    jobs.await_all(spark, [jobs.start_producer(read_replay(spark, src, FRAME_SCHEMA), out, trigger={"availableNow": True})])
+    later = spark.createDataFrame(_frame_rows([(1, 1, 0, FRAME_A), (1, 2, 10, FRAME_B)]), schema)
+    land_for_replay(later.drop("chunk"), src, F.lit(1))
+    jobs.await_all(spark, [jobs.start_producer(read_replay(spark, src, FRAME_SCHEMA), out, trigger={"availableNow": True})])
+    log = spark.read.parquet(out.path("messages"))
+    assert sorted(r.frame_id for r in log.collect()) == [1, 2]
+    decoded = decode_messages(log.withColumn("topic_partition", F.lit(0)).withColumn("msg_offset", F.col("frame_id")))
+    by_id = {r.frame_id: r for r in decoded.collect()}
+    assert by_id[1].ok and [t.p for t in by_id[1].data] == [1.0, 2.0] and by_id[2].data[0].s == "B"
+    assert [(r.frame_id, r.reject_reason) for r in spark.read.parquet(out.path("quarantine")).collect()] == [(3, "no_data")]
+
+
+def test_pipeline_reports_a_failing_query_and_stops_the_other(spark, small):
+    from tradestream.plans import common
+    from tradestream.schemas import MESSAGE_SCHEMA
+    from tradestream.streaming.sources import message_chunk
+
+    work = tempfile.mkdtemp(prefix="failing-")
+    src = os.path.join(work, "source")
+    land_for_replay(common.messages(spark, small), src, message_chunk(20))
+    good = read_replay(spark, src, MESSAGE_SCHEMA)
+    broken = read_replay(spark, src, MESSAGE_SCHEMA).withColumn(
+        "value", F.when(F.col("msg_offset") >= 0, F.raise_error(F.lit("unreadable record"))).cast("binary")
+    )
+    queries = jobs.run_pipeline(good, broken, os.path.join(work, "out"), {"processingTime": "1 second"}, {"processingTime": "1 second"})
+    with pytest.raises(Exception, match="unreadable record"):
+        jobs.await_all(spark, list(queries))
+    assert not any(q.isActive for q in queries)

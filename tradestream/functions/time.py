@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 _MICROS = 1_000_000
 
 
-def to_utc_timestamp_literal(value: str | _dt.datetime | Column) -> Column:
-    """A timestamp literal; naive strings and datetimes are read as UTC."""
+def to_utc_timestamp_literal(value: str | _dt.datetime | Column | None) -> Column:
+    """A timestamp literal; naive strings and datetimes are read as UTC; None is the current time."""
+    if value is None:
+        return F.current_timestamp()
     if isinstance(value, Column):
         return value
     if isinstance(value, str):

@@ -17,7 +17,14 @@ from tradestream.functions.time import cutoff, lookback_start, to_utc_timestamp_
 from tradestream.operators.store import stored_trades
 from tradestream.schemas import TRADE_COLUMNS
 
-Clock = str | _dt.datetime | Column
+# A point in time: text or datetime (UTC when naive), a Column, or None for now.
+Clock = str | _dt.datetime | Column | None
+
+# How often the dashboard panels and the live chart re-run their queries (seconds);
+# pass as_of=None so that each run covers the range ending now.
+PANEL_REFRESH_SECONDS = 5
+LIVE_TRADES_REFRESH_SECONDS = 1
+LIVE_MEANS_REFRESH_SECONDS = 10
 
 # Chart label suffixes for the three series a live chart draws.
 SERIES_LABELS = {"price": " Live", "volume": " Volume", "mean": " Aggregated"}
