@@ -25,8 +25,8 @@ def _within_rank(values_sorted, reported, q, n):
 @pytest.mark.parametrize(
     "job,quantiles,value",
     [
-        (store_jobs.ingestion_lag_quantiles_job, {"p50": 0.5, "p95": 0.95, "p99": 0.99}, "lag"),
-        (store_jobs.trade_size_quantiles_job, {"p50": 0.5, "p90": 0.9, "p99": 0.99}, "size"),
+        (store_jobs.ingestion_lag_quantiles_approx_job, {"p50": 0.5, "p95": 0.95, "p99": 0.99}, "lag"),
+        (store_jobs.trade_size_quantiles_approx_job, {"p50": 0.5, "p90": 0.9, "p99": 0.99}, "size"),
     ],
 )
 def test_quantiles_within_one_percent_of_rank(spark, root, job, quantiles, value):

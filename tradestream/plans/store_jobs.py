@@ -223,12 +223,12 @@ FROM g GROUP BY symbol, sid
 """
 
 
-def ingestion_lag_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
+def ingestion_lag_quantiles_approx_job(spark: SparkSession, root: str) -> DataFrame:
     """Approximate p50/p95/p99 of ingestion lag per symbol."""
     return agg.ingestion_lag_quantiles(c.unique_writes(spark, root, "symbol", "trade_ts", "ingestion_ts"))
 
 
-def trade_size_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
+def trade_size_quantiles_approx_job(spark: SparkSession, root: str) -> DataFrame:
     """Approximate p50/p90/p99 of trade value per symbol."""
     return agg.trade_size_quantiles(c.unique_writes(spark, root, "symbol", "price", "volume"))
 
