@@ -275,7 +275,7 @@ def _landed_halves(spark, folder, work):
 
 
 def test_replayed_mean_trigger_adds_no_history_rows(spark, small):
-    from tradestream.plans.stream_jobs import _drop_last_commit
+    from tradestream.plans.stream_jobs import rerun_last_batch_on_restart
     from tradestream.schemas import MESSAGE_SCHEMA
     from tradestream.streaming.sources import message_chunk
 
@@ -286,7 +286,7 @@ def test_replayed_mean_trigger_adds_no_history_rows(spark, small):
     land_for_replay(first, src, message_chunk(50))
     jobs.await_all(spark, [jobs.start_mean_branch(read_replay(spark, src, MESSAGE_SCHEMA), out, {"availableNow": True})])
     before = jobs.read_mean_history(spark, out).count()
-    _drop_last_commit(spark, out.checkpoint)
+    rerun_last_batch_on_restart(spark, out.checkpoint)
     land_for_replay(second, src, message_chunk(50))
     jobs.await_all(spark, [jobs.start_mean_branch(read_replay(spark, src, MESSAGE_SCHEMA), out, {"availableNow": True})])
     history = jobs.read_mean_history(spark, out)

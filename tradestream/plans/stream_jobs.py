@@ -104,7 +104,7 @@ def _split_landing(spark: SparkSession, root: str, work: str) -> tuple[str, Data
     return posixpath.join(work, "source"), first, second
 
 
-def _drop_last_commit(spark: SparkSession, checkpoint: str) -> None:
+def rerun_last_batch_on_restart(spark: SparkSession, checkpoint: str) -> None:
     """Forget that the last micro-batch finished, so the restarted query runs it again."""
     jvm = spark.sparkContext._jvm
     commits = jvm.org.apache.hadoop.fs.Path(posixpath.join(checkpoint, "commits"))
@@ -121,7 +121,7 @@ def trade_stream_restart_job(spark: SparkSession, root: str) -> DataFrame:
     out = jobs.Outputs(posixpath.join(work, "out"))
     land_for_replay(first, src, message_chunk(MAX_RECORDS_PER_BATCH))
     jobs.await_all(spark, [jobs.start_trade_branch(read_replay(spark, src, MESSAGE_SCHEMA), out, DRAIN)])
-    _drop_last_commit(spark, out.checkpoint)
+    rerun_last_batch_on_restart(spark, out.checkpoint)
     land_for_replay(second, src, message_chunk(MAX_RECORDS_PER_BATCH))
     jobs.await_all(spark, [jobs.start_trade_branch(read_replay(spark, src, MESSAGE_SCHEMA), out, DRAIN)])
     return read_trade_table(spark, out.path("trades"))
