@@ -54,3 +54,24 @@ def test_running_mean_combines_before_the_shuffle(spark, root):
     text = plan_text(store_jobs.running_average_job(spark, root))
     assert "SortAggregate" not in text
     assert text.count("HashAggregate") >= 4
+
+
+def test_symbol_lookup_on_the_trade_log_prunes_to_one_bucket(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tradestream.sources.tables import write_batch
+    from tradestream.streaming.tables import TRADE_LOG_SCHEMA, read_trade_log, trade_log_layout
+
+    rows = spark.range(100).select(
+        F.concat(F.lit("S"), (F.col("id") % 7).cast("string")).alias("symbol"),
+        F.timestamp_seconds("id").alias("trade_ts"),
+    )
+    for field in TRADE_LOG_SCHEMA.fields:
+        if field.name not in ("symbol", "trade_ts", "batch_id", "symbol_bucket"):
+            rows = rows.withColumn(field.name, F.lit(None).cast(field.dataType))
+    path = str(tmp_path / "trades")
+    write_batch(trade_log_layout(rows), path, 0, partition_by=["symbol_bucket"])
+    lookup = read_trade_log(spark, path, "S3")
+    text = plan_text(lookup)
+    assert "PartitionFilters: [isnotnull(symbol_bucket" in text and "EqualTo(symbol,S3)" in text
+    assert lookup.count() == 14
