@@ -207,22 +207,9 @@ def test_trade_log_compacts_to_the_keyed_table(spark, small):
 @pytest.mark.parametrize("mode", ["update", "append"])
 def test_live_windowed_stream_on_real_batches_equals_replay(spark, small, mode):
     from tradestream.plans import common
-    from tradestream.streaming.replay import exact_replay_chunks
 
     writes = common.unique_writes(spark, small)
-    chunked = exact_replay_chunks(writes)
-    work = tempfile.mkdtemp(prefix="live-windows-")
-    src = os.path.join(work, "source")
-    land_for_replay(chunked, src, F.col("_replay_chunk"), separate=True)
-    schema = writes.schema
-    out = jobs.Outputs(os.path.join(work, "out"))
-    jobs.await_all(spark, [jobs.start_windowed_mean(read_replay(spark, src, schema), out, mode, {"availableNow": True})])
-    emitted = spark.read.parquet(out.path("emissions"))
-    if mode == "append":
-        assert emitted.groupBy("symbol", "window_start").count().filter("count > 1").count() == 0
-    live = emitted.groupBy("symbol", "window_start").agg(
-        F.max_by(F.struct("window_end", "trades", "avg_price_x_volume"), "batch_id").alias("r")
-    ).select("symbol", "window_start", "r.*")
+    live = jobs.run_windowed_mean_replay(spark, writes, tempfile.mkdtemp(prefix="live-windows-"), mode)
     replay = windowed_means_as_streamed(writes, output_mode=mode)
     assert rows_of_spark(live) == rows_of_spark(replay)
 

@@ -29,6 +29,8 @@ from tradestream.operators.trades import decode_messages, explode_trades, normal
 from tradestream.sources.avro import encode_envelope
 from tradestream.sources.frames import frame_checks
 from tradestream.sources.tables import write_batch
+from tradestream.streaming.replay import exact_replay_chunks
+from tradestream.streaming.sources import land_for_replay, read_replay
 from tradestream.streaming.tables import trade_log_layout
 
 # Cadence of the live jobs: trades every 5 seconds, means every 10 seconds.
@@ -283,3 +285,28 @@ def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
     for q in queries:
         if q.exception() is not None:
             raise RuntimeError(f"streaming query {q.name} failed: {q.exception()}")
+
+
+def run_windowed_mean_replay(
+    spark: SparkSession, writes: DataFrame, work_dir: str, mode: str = "update"
+) -> DataFrame:
+    """Run the live windowed query over a write log, batch by batch, and return its final windows.
+
+    The log is cut into chunks that one micro-batch may take together (see
+    ``streaming.replay.exact_replay_chunks``) with an empty micro-batch
+    between chunks, so the live query drops exactly the rows a
+    one-batch-per-micro-batch run with the watermark after the previous batch
+    would.  Returns the last emitted value of each window in update mode,
+    and every emitted row (each window once) in append mode.
+    """
+    src = posixpath.join(work_dir, "source")
+    land_for_replay(exact_replay_chunks(writes), src, F.col("_replay_chunk"), separate=True)
+    out = Outputs(posixpath.join(work_dir, "out"))
+    await_all(spark, [start_windowed_mean(read_replay(spark, src, writes.schema), out, mode, {"availableNow": True})])
+    emitted = spark.read.parquet(out.path("emissions"))
+    if mode == "append":
+        return emitted.select("symbol", "window_start", "window_end", "trades", "avg_price_x_volume")
+    last = emitted.groupBy("symbol", "window_start").agg(
+        F.max_by(F.struct("window_end", "trades", "avg_price_x_volume"), "batch_id").alias("_last")
+    )
+    return last.select("symbol", "window_start", "_last.*")
