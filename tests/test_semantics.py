@@ -63,3 +63,28 @@ def test_ids_and_condition_text(spark):
     assert [r.t for r in out] == ['["1",null,"12"]', "[]", None, '["a\\"b"]']
     rnd = with_id(df).select("uuid").collect()
     assert len({r.uuid for r in rnd}) == 4
+
+
+def test_log_order_across_partitions(spark):
+    from tradestream.operators.quality import offset_gap_report
+    from tradestream.operators.trades import latest_per_log_key
+
+    t = dt.datetime(2025, 6, 2, 12, 0, 0, tzinfo=UTC)
+    later = t + dt.timedelta(seconds=1)
+    # Trades of one key from two log partitions: broker time decides first,
+    # then partition, then offset, then position in the message.
+    rows = [
+        ("A", t, 1.0, t, 1, 50, 0),
+        ("A", t, 2.0, later, 0, 10, 0),
+        ("A", t, 3.0, later, 0, 10, 1),
+        ("B", t, 4.0, later, 0, 11, 0),
+        ("B", t, 5.0, later, 1, 3, 0),
+    ]
+    df = spark.createDataFrame(
+        rows, "symbol string, trade_ts timestamp, price double, broker_ts timestamp, topic_partition int, msg_offset long, pos int"
+    )
+    got = {r.symbol: r.price for r in latest_per_log_key(df).collect()}
+    assert got == {"A": 3.0, "B": 5.0}
+    records = df.select("topic_partition", "msg_offset").distinct()
+    gaps = {r.topic_partition: (r.min_offset, r.max_offset, r.records, r.missing) for r in offset_gap_report(records).collect()}
+    assert gaps == {0: (10, 11, 2, 0), 1: (3, 50, 2, 46)}
