@@ -88,3 +88,15 @@ def test_log_order_across_partitions(spark):
     records = df.select("topic_partition", "msg_offset").distinct()
     gaps = {r.topic_partition: (r.min_offset, r.max_offset, r.records, r.missing) for r in offset_gap_report(records).collect()}
     assert gaps == {0: (10, 11, 2, 0), 1: (3, 50, 2, 46)}
+
+
+def test_exact_mean_does_not_depend_on_partitioning(spark):
+    from tests.conftest import data_root
+    from tradestream.plans import common
+
+    writes = common.unique_writes(spark, data_root("sf0.01"), "symbol", "price", "volume")
+    one = {r.symbol: r.avg_price_x_volume for r in running_average(writes.coalesce(1), exact=True).collect()}
+    many = {r.symbol: r.avg_price_x_volume for r in running_average(writes.repartition(13, "uuid"), exact=True).collect()}
+    assert one == many
+    approx = {r.symbol: r.avg_price_x_volume for r in running_average(writes).collect()}
+    assert all(abs(one[k] - approx[k]) <= 1e-9 * max(1.0, abs(approx[k])) for k in approx)

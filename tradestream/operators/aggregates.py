@@ -17,15 +17,28 @@ from tradestream.functions.columns import notional
 from tradestream.functions.time import lookback_start, seconds_between, to_utc_timestamp_literal, utc_date, utc_floor
 
 
-def running_average(trades: DataFrame) -> DataFrame:
+# Decimal form of prices and volumes for exact sums: feed values carry at
+# most eight decimals (and stay below 1e10), so this recovers them exactly
+# from their doubles, and a product fits decimal(37,16) without rounding.
+EXACT_DECIMAL = "decimal(18,8)"
+
+
+def running_average(trades: DataFrame, exact: bool = False) -> DataFrame:
     """Mean of price * volume per symbol over every trade, with the trade count.
 
     No time window applies: late trades and trades that later lose their
-    store key all count.
+    store key all count.  With ``exact``, products and their sum are
+    decimals, so the mean does not depend on how rows are partitioned or
+    batched; the default sums doubles.
     """
+    if exact:
+        product = F.col("price").cast(EXACT_DECIMAL) * F.col("volume").cast(EXACT_DECIMAL)
+        mean = (F.sum(product) / F.count(F.lit(1))).cast("double")
+    else:
+        mean = F.avg(notional())
     return trades.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("trades"),
-        F.avg(notional()).alias("avg_price_x_volume"),
+        mean.alias("avg_price_x_volume"),
     )
 
 
