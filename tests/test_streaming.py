@@ -95,9 +95,11 @@ def small():
     return data_root("sf0.001")
 
 
-def test_trade_branch_equals_batch_last_write(spark, small):
-    streamed = stream_jobs.message_log_to_trade_table_job(spark, small)
-    batch = log_jobs.latest_per_key_job(spark, small)
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_trade_branch_equals_batch_last_write(spark, scale):
+    folder = data_root(scale)
+    streamed = stream_jobs.message_log_to_trade_table_job(spark, folder)
+    batch = log_jobs.latest_per_key_job(spark, folder)
     cols = ["symbol", "trade_ts", "price", "volume", "trade_conditions", "type"]
     assert rows_of_spark(streamed.select(*cols)) == rows_of_spark(batch.select(*cols))
     assert streamed.select("uuid").distinct().count() == streamed.count()
@@ -141,9 +143,11 @@ def test_running_average_stream_equals_batch(spark, small, duck):
     assert got == want
 
 
-def test_frame_intake_equals_batch_normalization(spark, small):
-    streamed = stream_jobs.frames_stream_to_trades_job(spark, small)
-    assert rows_of_spark(streamed) == rows_of_spark(feed_jobs.normalize_trades_job(spark, small))
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_frame_intake_equals_batch_normalization(spark, scale):
+    folder = data_root(scale)
+    streamed = stream_jobs.frames_stream_to_trades_job(spark, folder)
+    assert rows_of_spark(streamed) == rows_of_spark(feed_jobs.normalize_trades_job(spark, folder))
 
 
 def test_producer_messages_decode_to_parsed_frames(spark, small):
