@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradestream.functions.time import seconds_between, utc_floor
@@ -139,3 +139,43 @@ def message_throughput_per_minute(decoded: DataFrame) -> DataFrame:
             F.count(F.when(~F.col("ok"), 1)).alias("corrupt"),
         )
     )
+
+
+def mean_emission_gaps(means: DataFrame, writes: DataFrame, max_gap_seconds: int = 60) -> DataFrame:
+    """Stretches where a symbol's mean history went quiet, and the trades written meanwhile.
+
+    A gap is a pair of consecutive emission times of one symbol more than
+    ``max_gap_seconds`` apart; ``trades_in_gap`` counts the symbol's distinct
+    trade writes ingested strictly between them.  Emissions per symbol are
+    bounded by the number of triggers, and trades are first counted per
+    (symbol, ingestion time), one row per symbol and micro-batch, so no step
+    scales with the trades of a hot symbol.  Gaps are spread over the hours
+    they cover for an equi-join with those counts.
+    """
+    times = means.select("symbol", "ingestion_ts").distinct()
+    per_symbol = Window.partitionBy("symbol").orderBy("ingestion_ts")
+    gaps = (
+        times.select("symbol", F.lag("ingestion_ts").over(per_symbol).alias("gap_start"), F.col("ingestion_ts").alias("gap_end"))
+        .filter(F.col("gap_start").isNotNull())
+        .withColumn("gap_seconds", seconds_between("gap_end", "gap_start"))
+        .filter(F.col("gap_seconds") > max_gap_seconds)
+    )
+    step = F.make_dt_interval(hours=F.lit(1))
+    gap_hours = gaps.select(
+        "symbol", "gap_start", "gap_end",
+        F.explode(F.sequence(utc_floor("gap_start", 3600), utc_floor("gap_end", 3600), step)).alias("_hour"),
+    )
+    arrivals = (
+        writes.select("uuid", "symbol", "ingestion_ts").distinct()
+        .groupBy("symbol", "ingestion_ts").agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_hour", utc_floor("ingestion_ts", 3600))
+    )
+    inside = (
+        gap_hours.join(arrivals, ["symbol", "_hour"])
+        .filter((F.col("ingestion_ts") > F.col("gap_start")) & (F.col("ingestion_ts") < F.col("gap_end")))
+        .groupBy("symbol", "gap_start").agg(F.sum("_n").alias("trades_in_gap"))
+    )
+    return gaps.join(inside, ["symbol", "gap_start"], "left").select(
+        "symbol", "gap_start", "gap_end", "gap_seconds",
+        F.coalesce("trades_in_gap", F.lit(0)).cast("long").alias("trades_in_gap"),
+    )

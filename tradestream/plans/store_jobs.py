@@ -312,3 +312,21 @@ SELECT batch_id, min(ingestion_ts) AS ingestion_ts, count(*) AS rows, count(DIST
        min(trade_ts) AS min_trade_ts, max(trade_ts) AS max_trade_ts
 FROM {c.SQL_DISTINCT_WRITES} GROUP BY batch_id
 """
+
+
+def mean_emission_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol, stretches of more than 60 s without a mean emission, with the trades written meanwhile."""
+    return quality.mean_emission_gaps(c.means(spark, root), c.writes(spark, root), 60)
+
+
+MEAN_EMISSION_GAPS_SQL = """
+WITH t AS (SELECT DISTINCT symbol, ingestion_ts FROM mean_writes),
+g AS (SELECT symbol, lag(ingestion_ts) OVER (PARTITION BY symbol ORDER BY ingestion_ts) AS gap_start,
+             ingestion_ts AS gap_end FROM t),
+w AS (SELECT DISTINCT uuid, symbol, ingestion_ts FROM trade_writes)
+SELECT g.symbol, g.gap_start, g.gap_end,
+       (epoch_us(g.gap_end) - epoch_us(g.gap_start)) / 1e6 AS gap_seconds,
+       (SELECT count(*) FROM w WHERE w.symbol = g.symbol AND w.ingestion_ts > g.gap_start
+                                AND w.ingestion_ts < g.gap_end) AS trades_in_gap
+FROM g WHERE g.gap_start IS NOT NULL AND (epoch_us(g.gap_end) - epoch_us(g.gap_start)) / 1e6 > 60
+"""
