@@ -121,3 +121,22 @@ def test_merge_job_keys_are_the_union_of_both_inputs(spark):
         if key in incoming:
             t = incoming[key][1]
             assert (r.price, r.volume, r.trade_conditions) == (t["p"], t["v"], t["c"])
+
+
+def test_trade_table_freshness(spark, root):
+    newest_log = {}
+    for _, _, _, _, d in _decoded(spark, root):
+        if d["ok"]:
+            for t in d["data"]:
+                newest_log[t["s"]] = max(newest_log.get(t["s"], t["t"]), t["t"])
+    newest_table = {}
+    for r in common.writes(spark, root).select("symbol", "trade_ts").collect():
+        ms = round(_utc(r.trade_ts).timestamp() * 1000)
+        newest_table[r.symbol] = max(newest_table.get(r.symbol, ms), ms)
+    got = {r.symbol: r for r in log_jobs.trade_table_freshness_job(spark, root).collect()}
+    assert got.keys() == newest_log.keys() | newest_table.keys()
+    for s, r in got.items():
+        if s in newest_log and s in newest_table:
+            assert abs(r.lag_seconds - (newest_log[s] - newest_table[s]) / 1000) < 1e-6
+        else:
+            assert r.lag_seconds is None

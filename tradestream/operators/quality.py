@@ -179,3 +179,20 @@ def mean_emission_gaps(means: DataFrame, writes: DataFrame, max_gap_seconds: int
         "symbol", "gap_start", "gap_end", "gap_seconds",
         F.coalesce("trades_in_gap", F.lit(0)).cast("long").alias("trades_in_gap"),
     )
+
+
+def trade_table_freshness(stored: DataFrame, log_trades: DataFrame) -> DataFrame:
+    """Per symbol, the newest trade time in the trade table against the newest in the message log.
+
+    ``lag_seconds`` is how far the table's newest trade trails the log's
+    (null when the symbol is missing on one side).  Both sides are per-symbol
+    maxima combined before the shuffle, joined on one row per symbol.
+    """
+    table = stored.groupBy("symbol").agg(F.max("trade_ts").alias("table_last_trade_ts"))
+    log = log_trades.groupBy("symbol").agg(F.max("trade_ts").alias("log_last_trade_ts"))
+    return table.join(log, "symbol", "full_outer").select(
+        "symbol",
+        "table_last_trade_ts",
+        "log_last_trade_ts",
+        seconds_between("log_last_trade_ts", "table_last_trade_ts").alias("lag_seconds"),
+    )

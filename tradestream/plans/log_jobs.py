@@ -96,3 +96,8 @@ def trade_upsert_merge_job(spark: SparkSession, root: str, target: str | None =
     write_trade_table(base, target)
     incoming = tr.latest_per_log_key(tr.message_trades(c.messages(spark, root)))
     return merge_into_trade_table(spark, incoming, target)
+
+
+def trade_table_freshness_job(spark: SparkSession, root: str) -> DataFrame:
+    """How far the stored trade table trails the message log, per symbol."""
+    return quality.trade_table_freshness(c.writes(spark, root), tr.message_trades(c.messages(spark, root)))
