@@ -147,7 +147,8 @@ def start_mean_branch(messages: DataFrame, outputs: Outputs, trigger: dict = MEA
 
 def read_mean_history(spark: SparkSession, outputs: Outputs) -> DataFrame:
     """The appended mean history: one row per symbol per emitting micro-batch."""
-    return spark.read.parquet(outputs.path("history"))
+    history = spark.read.parquet(outputs.path("history"))
+    return history.withColumn("batch_id", F.col("batch_id").cast("long"))
 
 
 def latest_means(history: DataFrame) -> DataFrame:
