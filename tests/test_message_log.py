@@ -140,3 +140,21 @@ def test_trade_table_freshness(spark, root):
             assert abs(r.lag_seconds - (newest_log[s] - newest_table[s]) / 1000) < 1e-6
         else:
             assert r.lag_seconds is None
+
+
+def test_producer_messages_carry_exactly_the_parsed_frames(spark):
+    from tradestream.plans import stream_jobs
+
+    root = data_root("odd")
+    texts = {r.frame_id: r.frame for r in common.frames(spark, root).collect()}
+    published = {r.frame_id: bytes(r.value) for r in stream_jobs.frames_to_message_log_job(spark, root).collect()}
+    expected = {}
+    for fid, text in texts.items():
+        reason, _, rows = reference_check(text)
+        if reason is None:
+            expected[fid] = rows
+    assert published.keys() == expected.keys()
+    for fid, raw in published.items():
+        d = decode_envelope_bytes(raw)
+        assert d["ok"]
+        assert [(t["c"], t["p"], t["s"], t["t"], t["v"]) for t in d["data"]] == expected[fid], fid
