@@ -76,6 +76,20 @@ def recent_averages(means: DataFrame, symbol: str, as_of: Clock, minutes: int =
     )
 
 
+def stored_ingested_in_range(writes: DataFrame, as_of: Clock, minutes: int) -> DataFrame:
+    """Stored rows (last write per key) whose ingestion time lies in the range, from the write log.
+
+    Only keys with at least one write ingested in the range can have a
+    winning write there, so the log is first cut to those keys (a small
+    semi-join side that Spark can broadcast or turn into a runtime filter)
+    and only their writes are compacted.  Exact, without shuffling the
+    whole log.
+    """
+    keys = in_range(writes, "ingestion_ts", as_of, minutes).select("symbol", "trade_ts").distinct()
+    candidates = writes.join(keys, ["symbol", "trade_ts"], "left_semi")
+    return in_range(stored_trades(candidates), "ingestion_ts", as_of, minutes)
+
+
 def dashboard_range(stored: DataFrame, as_of: Clock, minutes: int = 30) -> DataFrame:
     """Stored trades of all symbols whose ingestion time lies in ``[as_of - minutes, as_of]``."""
     return in_range(stored, "ingestion_ts", as_of, minutes).select(
@@ -167,15 +181,11 @@ def dashboard_panel_refresh(
     """Price, volume and mean series by ingestion time for the given symbols over the range.
 
     ``symbols`` is a one-column table of subscribed symbols; it restricts the
-    write log before compaction, which is exact because symbol is in the key.
+    write log before compaction, which is exact because symbol is in the key,
+    and only keys with a write ingested in the range are compacted.
     """
-    end = to_utc_timestamp_literal(as_of)
-    start = lookback_start(as_of, minutes * 60)
-    stored = stored_trades(writes.join(symbols, "symbol", "left_semi"))
-    trades = stored.filter((F.col("ingestion_ts") >= start) & (F.col("ingestion_ts") <= end))
-    recent_means = means.filter((F.col("ingestion_ts") >= start) & (F.col("ingestion_ts") <= end)).join(
-        symbols, "symbol", "left_semi"
-    )
+    trades = stored_ingested_in_range(writes.join(symbols, "symbol", "left_semi"), as_of, minutes)
+    recent_means = in_range(means, "ingestion_ts", as_of, minutes).join(symbols, "symbol", "left_semi")
     return trade_series(trades, "ingestion_ts").unionByName(mean_series(recent_means)).select(
         "symbol", "series", "ts", "value"
     )

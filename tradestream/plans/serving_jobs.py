@@ -70,7 +70,8 @@ WHERE symbol = 'VALDEX:QRVUSD' AND ingestion_ts >= {c.SQL_AS_OF} - INTERVAL 1 MI
 
 def dashboard_range_job(spark: SparkSession, root: str, as_of: str = c.DEFAULT_AS_OF) -> DataFrame:
     """Stored trades of all symbols ingested in the 30 minutes before ``as_of``."""
-    return serving.dashboard_range(c.stored(spark, root), as_of, 30)
+    stored = serving.stored_ingested_in_range(c.writes(spark, root), as_of, 30)
+    return stored.select("symbol", "trade_ts", "ingestion_ts", "price", "volume")
 
 
 DASHBOARD_RANGE_SQL = f"""
@@ -83,7 +84,8 @@ def downsample_job(
     spark: SparkSession, root: str, symbol: str = c.DEFAULT_SYMBOL, end: str = c.DEFAULT_AS_OF
 ) -> DataFrame:
     """The symbol's price and volume over the 30 minutes before ``end``, fitted into 2000 points."""
-    return serving.downsample(_stored_for(spark, root, symbol), symbol, end, 30, 2000, 1.0)
+    recent = serving.stored_ingested_in_range(serving.for_symbol(c.writes(spark, root), symbol), end, 30)
+    return serving.downsample(recent, symbol, end, 30, 2000, 1.0)
 
 
 DOWNSAMPLE_SQL = f"""
