@@ -75,3 +75,13 @@ def test_symbol_lookup_on_the_trade_log_prunes_to_one_bucket(spark, tmp_path):
     text = plan_text(lookup)
     assert "PartitionFilters: [isnotnull(symbol_bucket" in text and "EqualTo(symbol,S3)" in text
     assert lookup.count() == 14
+
+
+def test_key_range_passes_below_compaction(spark, root):
+    text = plan_text(store_jobs.top_symbols_by_notional_job(spark, root))
+    assert "GreaterThanOrEqual(trade_ts" in text and "LessThanOrEqual(trade_ts" in text
+
+
+def test_dashboard_range_compacts_only_keys_written_in_range(spark, root):
+    text = plan_text(serving_jobs.dashboard_range_job(spark, root))
+    assert "LeftSemi" in text and "GreaterThanOrEqual(ingestion_ts" in text
