@@ -351,3 +351,29 @@ def test_pipeline_reports_a_failing_query_and_stops_the_other(spark, small):
     with pytest.raises(Exception, match="unreadable record"):
         jobs.await_all(spark, list(queries))
     assert not any(q.isActive for q in queries)
+
+
+def _scattered(files=3):
+    """Chunk id that deals rows over files regardless of time, so copies also land in different files."""
+    return F.pmod(F.monotonically_increasing_id(), F.lit(files))
+
+
+def test_frames_landing_out_of_time_order_are_all_taken_once(spark, root):
+    from tradestream.plans import common
+    from tradestream.schemas import FRAME_SCHEMA
+
+    work = tempfile.mkdtemp(prefix="frames-scattered-")
+    src = os.path.join(work, "source")
+    land_for_replay(common.frames(spark, root), src, _scattered())
+    intake, producer = (jobs.Outputs(os.path.join(work, name)) for name in ("intake", "producer"))
+    for start, out in ((jobs.start_frame_intake, intake), (jobs.start_producer, producer)):
+        jobs.await_all(spark, [start(read_replay(spark, src, FRAME_SCHEMA), out, trigger={"availableNow": True})])
+
+    expected = feed_jobs.normalize_trades_job(spark, root)
+    assert rows_of_spark(spark.read.parquet(intake.path("trades")).select(*expected.columns)) == rows_of_spark(expected)
+    checked = feed_jobs.validate_frames_job(spark, root)
+    accepted = sorted(r.frame_id for r in checked.filter("accepted").collect())
+    rejected = sorted(r.frame_id for r in checked.filter("not accepted").collect())
+    assert sorted(r.frame_id for r in spark.read.parquet(producer.path("messages")).collect()) == accepted
+    for out in (intake, producer):
+        assert sorted(r.frame_id for r in spark.read.parquet(out.path("quarantine")).collect()) == rejected

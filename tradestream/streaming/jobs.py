@@ -213,14 +213,16 @@ def start_windowed_mean(
     return _start(windowed_mean_stream(trades), f"windowed_mean_{mode}", write, outputs, trigger, mode)
 
 
-def _deduped_frames(frames: DataFrame, dedupe_delay: str) -> DataFrame:
-    """Frames with each frame id taken once; re-deliveries within the delay are dropped."""
-    return frames.withWatermark("received_at", dedupe_delay).dropDuplicatesWithinWatermark(["frame_id"])
+def _deduped_frames(frames: DataFrame) -> DataFrame:
+    """Frames with each frame id taken once, in whatever order files and re-deliveries arrive.
 
+    There is no watermark: it would drop first deliveries that arrive late
+    along with the copies.  The state keeps every frame id taken so far.
+    """
+    return frames.dropDuplicates(["frame_id"])
 
-def start_frame_intake(
-    frames: DataFrame, outputs: Outputs, dedupe_delay: str = "1 hour", trigger: dict = TRADE_TRIGGER
-) -> StreamingQuery:
+
+def start_frame_intake(frames: DataFrame, outputs: Outputs, trigger: dict = TRADE_TRIGGER) -> StreamingQuery:
     """Validate landed frames; typed trades under ``trades``, rejects with reason under ``quarantine``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -232,12 +234,10 @@ def start_frame_intake(
         write_batch(trades, outputs.path("trades"), batch_id)
         checked.unpersist()
 
-    return _start(_deduped_frames(frames, dedupe_delay), "frame_intake", write, outputs, trigger)
+    return _start(_deduped_frames(frames), "frame_intake", write, outputs, trigger)
 
 
-def start_producer(
-    frames: DataFrame, outputs: Outputs, dedupe_delay: str = "1 hour", trigger: dict = TRADE_TRIGGER
-) -> StreamingQuery:
+def start_producer(frames: DataFrame, outputs: Outputs, trigger: dict = TRADE_TRIGGER) -> StreamingQuery:
     """Validate landed frames and append accepted ones as binary messages under ``messages``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -250,7 +250,7 @@ def start_producer(
         write_batch(accepted, outputs.path("messages"), batch_id)
         checked.unpersist()
 
-    return _start(_deduped_frames(frames, dedupe_delay), "producer", write, outputs, trigger)
+    return _start(_deduped_frames(frames), "producer", write, outputs, trigger)
 
 
 def run_pipeline(
