@@ -377,3 +377,24 @@ def test_frames_landing_out_of_time_order_are_all_taken_once(spark, root):
     assert sorted(r.frame_id for r in spark.read.parquet(producer.path("messages")).collect()) == accepted
     for out in (intake, producer):
         assert sorted(r.frame_id for r in spark.read.parquet(out.path("quarantine")).collect()) == rejected
+
+
+def test_running_average_counts_writes_landing_out_of_order(spark, root):
+    from tradestream.operators.store import last_per_key
+    from tradestream.plans import common
+
+    writes = common.writes(spark, root)
+    work = tempfile.mkdtemp(prefix="avg-scattered-")
+    src = os.path.join(work, "source")
+    land_for_replay(writes, src, _scattered())
+    out = jobs.Outputs(os.path.join(work, "out"))
+    jobs.await_all(spark, [jobs.start_running_average(read_replay(spark, src, TRADE_WRITE_SCHEMA), out, {"availableNow": True})])
+    last = last_per_key(spark.read.parquet(out.path("emissions")), ("symbol",), ("batch_id",))
+    got = {r.symbol: (r.trades, r.avg_price_x_volume) for r in last.collect()}
+    want = {
+        r.symbol: (r.n, pytest.approx(r.mean, rel=1e-9))
+        for r in writes.dropDuplicates(["uuid"]).groupBy("symbol")
+        .agg(F.count("*").alias("n"), F.avg(F.col("price") * F.col("volume")).alias("mean")).collect()
+    }
+    assert sum(n for n, _ in got.values()) == sum(n for n, _ in want.values())
+    assert got == want

@@ -159,11 +159,12 @@ def latest_means(history: DataFrame) -> DataFrame:
 def start_running_average(trades: DataFrame, outputs: Outputs, trigger: dict = MEAN_TRIGGER) -> StreamingQuery:
     """Running mean over a stream of stored trade writes, exact repeats dropped.
 
-    Repeats of a write share its micro-batch time, so de-duplication keyed
-    on (uuid, ingestion_ts) with a watermark on ingestion time keeps state
-    only for the current batch.
+    The result does not depend on the order in which writes arrive.  The
+    watermark is declared after the de-duplication, which would otherwise
+    drop late writes, and no key carries event time, so nothing is dropped
+    as late.  The state keeps every write id and one row per symbol.
     """
-    distinct = trades.withWatermark("ingestion_ts", "0 seconds").dropDuplicates(["uuid", "ingestion_ts"])
+    distinct = trades.dropDuplicates(["uuid"]).withWatermark("trade_ts", WATERMARK_DELAY)
     agg = (
         distinct.groupBy("symbol")
         .agg(
