@@ -20,7 +20,7 @@ from tradestream.schemas import FRAME_SCHEMA, MESSAGE_SCHEMA, TRADE_WRITE_SCHEMA
 from tradestream.session import new_work_dir
 from tradestream.streaming import jobs
 from tradestream.streaming.replay import windowed_means_as_streamed
-from tradestream.streaming.sources import land_for_replay, message_chunk, read_replay, time_chunk
+from tradestream.streaming.sources import files_per_chunk, land_for_replay, message_chunk, read_replay, time_chunk
 from tradestream.streaming.tables import read_trade_table
 
 DRAIN = {"availableNow": True}
@@ -144,9 +144,9 @@ def stream_running_average_job(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "running_average")
     src = posixpath.join(work, "source")
     writes = c.writes(spark, root)
-    land_for_replay(writes, src, F.floor(F.col("batch_id") / WRITE_BATCHES_PER_CHUNK))
+    files = land_for_replay(writes, src, F.floor(F.col("batch_id") / WRITE_BATCHES_PER_CHUNK), spread_by="uuid")
     out = jobs.Outputs(posixpath.join(work, "out"))
-    q = jobs.start_running_average(read_replay(spark, src, TRADE_WRITE_SCHEMA), out, DRAIN)
+    q = jobs.start_running_average(read_replay(spark, src, TRADE_WRITE_SCHEMA, files_per_chunk(files)), out, DRAIN)
     jobs.await_all(spark, [q])
     emissions = spark.read.parquet(out.path("emissions"))
     return last_per_key(emissions, ("symbol",), ("batch_id",)).select(
@@ -164,18 +164,20 @@ def stream_windowed_average_append_job(spark: SparkSession, root: str) -> DataFr
     return windowed_means_as_streamed(c.unique_writes(spark, root, *_WINDOW_COLUMNS), "batch_id", 10, 10, "append")
 
 
-def _land_frames(spark: SparkSession, root: str, work: str) -> str:
+def _frame_stream(spark: SparkSession, root: str, work: str) -> DataFrame:
+    """The landed frames as a stream, about one time block per micro-batch."""
     src = posixpath.join(work, "source")
-    land_for_replay(c.frames(spark, root), src, time_chunk("received_at", FRAME_CHUNK_SECONDS))
-    return src
+    blocks = time_chunk("received_at", FRAME_CHUNK_SECONDS)
+    files = land_for_replay(c.frames(spark, root), src, blocks, spread_by="frame_id")
+    return read_replay(spark, src, FRAME_SCHEMA, files_per_chunk(files))
 
 
 def frames_stream_to_trades_job(spark: SparkSession, root: str) -> DataFrame:
     """Streaming frame intake: the final trade table, rejects quarantined, re-deliveries taken once."""
     work = new_work_dir(spark, "frame_intake")
-    src = _land_frames(spark, root, work)
+    frames = _frame_stream(spark, root, work)
     out = jobs.Outputs(posixpath.join(work, "out"))
-    q = jobs.start_frame_intake(read_replay(spark, src, FRAME_SCHEMA), out, trigger=DRAIN)
+    q = jobs.start_frame_intake(frames, out, trigger=DRAIN)
     jobs.await_all(spark, [q])
     return spark.read.parquet(out.path("trades")).select(
         "frame_id", "pos", "symbol", "trade_ts", "price", "volume", "trade_conditions", "type"
@@ -185,9 +187,9 @@ def frames_stream_to_trades_job(spark: SparkSession, root: str) -> DataFrame:
 def frames_to_message_log_job(spark: SparkSession, root: str) -> DataFrame:
     """Producer: accepted frames appended to the message log as binary envelopes."""
     work = new_work_dir(spark, "producer")
-    src = _land_frames(spark, root, work)
+    frames = _frame_stream(spark, root, work)
     out = jobs.Outputs(posixpath.join(work, "out"))
-    q = jobs.start_producer(read_replay(spark, src, FRAME_SCHEMA), out, trigger=DRAIN)
+    q = jobs.start_producer(frames, out, trigger=DRAIN)
     jobs.await_all(spark, [q])
     return spark.read.parquet(out.path("messages")).select("frame_id", "value")
 
