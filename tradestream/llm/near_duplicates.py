@@ -6,16 +6,17 @@ in turn, so every coordinate fills however short the text, and two sets agree in
 with the probability of their similarity.  Documents that agree in a whole band of coordinates
 are compared on their full sets.
 
-Copies never meet in pairs: equal sets are one node, and the members of a band's bucket are
-compared with one of them; only where that leaves a bucket in several components are the
-members of different components compared too.
+Copies never meet in pairs.  Equal sets are one node, and the members of a band's bucket are
+compared with the one that meets most others.  Members that this leaves outside its component
+are compared with ``PARTNERS`` more members of each bucket they are in, which is everyone in a
+smaller bucket and other members in each of the up to ``BANDS`` larger ones.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradestream.llm.graph import connected_components
@@ -28,6 +29,7 @@ BINS = BANDS * ROWS
 # Two bits of each coordinate give a cheap bound: sets alike by PERCENT differ in 38 of 384 bits
 # on average with a deviation of 7, so more than MOST_BITS apart means that they are not.
 MOST_BITS = 86
+PARTNERS = 16
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -131,8 +133,11 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5) -> DataFrame:
     nodes = saved(nodes, "near_duplicate_nodes")
 
     members = nodes.select("node", F.explode("bands").alias("band"))
-    buckets = members.groupBy("band").agg(F.min("node").alias("lead"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    members = saved(members.join(buckets, "band"), "near_duplicate_buckets")
+    members = saved(members.join(members.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1"), "band"), "near_duplicate_buckets")
+    # The member that meets most others is the likeliest to be what the others were edited from.
+    met = members.groupBy("node").agg(F.sum("n").alias("met"))
+    leads = members.join(met, "node").groupBy("band").agg(F.max(F.struct("met", "node")).alias("lead")).select("band", "lead.node")
+    led = members.join(leads.withColumnRenamed("node", "lead"), "band").filter("node <> lead").select(F.col("node").alias("a"), F.col("lead").alias("b"))
     brief = nodes.select("node", F.struct(F.col("n_shingles").alias("n"), "bits").alias("facts"))
 
     def links(pairs: DataFrame) -> DataFrame:
@@ -142,15 +147,17 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5) -> DataFrame:
         texts = source.select("row", "text").join(wanted, "row").dropDuplicates(["node"]).select("node", "text")
         return confirmed_links(near, saved(texts, "near_duplicate_texts"), size)
 
-    found = saved(links(members.filter("node <> lead").select(F.col("node").alias("a"), F.col("lead").alias("b")).distinct()), "near_duplicate_links")
+    found = saved(links(led.distinct()), "near_duplicate_links")
     groups = saved(connected_components(found), "near_duplicate_groups")
 
     placed = members.join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
-    open_buckets = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y").select("band")
-    placed = saved(placed.join(open_buckets, "band").join(brief, "node"), "near_duplicate_rest")
-    one, two = (placed.select("band", F.col("node").alias(k), F.col("component").alias(f"c{k}"), F.col("facts").alias(f"f{k}")) for k in "ab")
-    across = one.join(two, "band").filter((F.col("ca") < F.col("cb")) & _may_be_alike("fa", "fb")).select("a", "b").distinct()
-    found = found.unionByName(links(across.join(found.select("a", "b"), ["a", "b"], "left_anti")))
+    main = placed.join(leads, ["band", "node"]).select("band", F.col("component").alias("main"))
+    apart = placed.join(main, "band").filter("component <> main")
+    shown = F.row_number().over(Window.partitionBy("band").orderBy(F.xxhash64("node", "band")))
+    partners = placed.join(apart.select("band").distinct(), "band", "left_semi").withColumn("place", shown).filter(F.col("place") <= PARTNERS)
+    one, two = (d.select("band", F.col("node").alias(k), F.col("component").alias(f"c{k}")) for d, k in ((apart, "a"), (partners, "b")))
+    across = one.join(two, "band").filter("ca <> cb").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    found = found.unionByName(links(across))
     groups = saved(connected_components(found), "near_duplicate_groups")
 
     named = nodes.select("node").join(groups, "node").join(full.groupBy("node").agg(F.min("doc_id").alias("first_id")), "node")
