@@ -58,7 +58,7 @@ def take_to_targets(docs: DataFrame, targets: DataFrame, key: Column) -> DataFra
     numbered = saved(targets.withColumn("_no", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))), "mix_targets")
     own = numbered.withColumnRenamed("source", "_source")
     placed = (
-        docs.withColumn("_key", key)
+        docs.withColumn("_key", F.coalesce(key, F.lit(0)).cast("long"))
         .withColumn("_range", F.shiftrightunsigned("_key", 64 - KEY_BITS).cast("int"))
         .join(own, F.col("source").eqNullSafe(F.col("_source")))
         .drop("_source", "weight")
