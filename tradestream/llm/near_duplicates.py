@@ -8,8 +8,8 @@ are compared on their full sets.
 
 Copies never meet in pairs.  Equal sets are one node, and the members of a band's bucket are
 compared with the one that meets most others.  Members that this leaves outside its component
-are compared with ``PARTNERS`` more members of each bucket they are in, which is everyone in a
-smaller bucket and other members in each of the up to ``BANDS`` larger ones.
+are compared with the next ``PARTNERS`` members of each bucket they are in by the same order: with
+everyone in a smaller bucket, and with those most like the rest in a larger one.
 """
 
 from __future__ import annotations
@@ -136,7 +136,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5) -> DataFrame:
     members = saved(members.join(members.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1"), "band"), "near_duplicate_buckets")
     # The member that meets most others is the likeliest to be what the others were edited from.
     met = members.groupBy("node").agg(F.sum("n").alias("met"))
-    leads = members.join(met, "node").groupBy("band").agg(F.max(F.struct("met", "node")).alias("lead")).select("band", "lead.node")
+    members = saved(members.join(met, "node").select("band", "node", "met"), "near_duplicate_members")
+    leads = members.groupBy("band").agg(F.max(F.struct("met", "node")).alias("lead")).select("band", "lead.node")
     led = members.join(leads.withColumnRenamed("node", "lead"), "band").filter("node <> lead").select(F.col("node").alias("a"), F.col("lead").alias("b"))
     brief = nodes.select("node", F.struct(F.col("n_shingles").alias("n"), "bits").alias("facts"))
 
@@ -150,10 +151,10 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5) -> DataFrame:
     found = saved(links(led.distinct()), "near_duplicate_links")
     groups = saved(connected_components(found), "near_duplicate_groups")
 
-    placed = members.join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
+    placed = members.join(groups, "node", "left").select("band", "node", "met", F.coalesce("component", "node").alias("component"))
     main = placed.join(leads, ["band", "node"]).select("band", F.col("component").alias("main"))
     apart = placed.join(main, "band").filter("component <> main")
-    shown = F.row_number().over(Window.partitionBy("band").orderBy(F.xxhash64("node", "band")))
+    shown = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("met"), "node"))
     partners = placed.join(apart.select("band").distinct(), "band", "left_semi").withColumn("place", shown).filter(F.col("place") <= PARTNERS)
     one, two = (d.select("band", F.col("node").alias(k), F.col("component").alias(f"c{k}")) for d, k in ((apart, "a"), (partners, "b")))
     across = one.join(two, "band").filter("ca <> cb").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
