@@ -221,13 +221,16 @@ def trade_by_id(writes: DataFrame, trade_uuid: str | DataFrame) -> DataFrame:
 
     ``trade_uuid`` is an id or a one-column table of ids.  The write is found
     by id, then only its key is compacted: two selective reads instead of
-    compacting the whole table.
+    compacting the whole table.  A single id is compared in the scan itself,
+    where row-group statistics and Bloom filters on ``uuid`` can skip data.
     """
     if isinstance(trade_uuid, str):
         ids = writes.sparkSession.createDataFrame([(trade_uuid,)], "uuid string")
+        found = writes.filter(F.col("uuid") == F.lit(trade_uuid))
     else:
         ids = trade_uuid.select("uuid")
-    hit = writes.join(ids, "uuid", "left_semi").select("symbol", "trade_ts").distinct()
+        found = writes.join(ids, "uuid", "left_semi")
+    hit = found.select("symbol", "trade_ts").distinct()
     same_key = writes.join(hit, ["symbol", "trade_ts"], "left_semi")
     return (
         stored_trades(same_key)

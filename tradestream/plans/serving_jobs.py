@@ -163,8 +163,8 @@ QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY ingestion_ts DESC, uuid
 def trade_by_id_job(spark: SparkSession, root: str) -> DataFrame:
     """Point lookup of the stored trade whose id is that of the first write in the log."""
     writes = c.writes(spark, root)
-    first_id = writes.agg(F.min_by("uuid", "write_seq").alias("uuid"))
-    return serving.trade_by_id(writes, first_id)
+    first_id = writes.agg(F.min_by("uuid", "write_seq")).first()[0]
+    return serving.trade_by_id(writes, first_id or "")
 
 
 TRADE_BY_ID_SQL = f"""

@@ -109,6 +109,8 @@ def rerun_last_batch_on_restart(spark: SparkSession, checkpoint: str) -> None:
     jvm = spark.sparkContext._jvm
     commits = jvm.org.apache.hadoop.fs.Path(posixpath.join(checkpoint, "commits"))
     fs = commits.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(commits):
+        return
     ids = [int(s.getPath().getName()) for s in fs.listStatus(commits) if s.getPath().getName().isdigit()]
     if ids:
         fs.delete(jvm.org.apache.hadoop.fs.Path(posixpath.join(checkpoint, "commits", str(max(ids)))), False)

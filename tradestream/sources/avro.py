@@ -249,8 +249,11 @@ def _encode_batch(envelopes: pa.Array) -> pa.Array:
 
 
 def decode_envelope(value: Column | str) -> Column:
-    """Decode a binary column into ``struct<ok, data, type>``; never fails a job."""
-    return _decode_batch(F.col(value) if isinstance(value, str) else value)
+    """Decode a binary column into ``struct<ok, data, type>``; never fails a job.
+
+    The decoder counts as nondeterministic, which keeps Spark from running it again for each filter.
+    """
+    return _decode_batch.asNondeterministic()(F.col(value) if isinstance(value, str) else value)
 
 
 def encode_envelope(data: Column | str = "data", type_: Column | str = "type") -> Column:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import posixpath
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 # The project's tables as they land in one folder, one Parquet file or folder each.
 TRADE_TABLES = (
@@ -81,27 +83,38 @@ def replace_table(
     jvm = spark.sparkContext._jvm
     staged = jvm.org.apache.hadoop.fs.Path(posixpath.join(root, f".CURRENT-{version}"))
     stream = fs.create(staged, True)
-    stream.write(bytearray(version.encode("ascii")))
+    stream.write(bytearray(f"{version}\n{df.schema.json()}\n".encode()))
     stream.close()
-    if fs.exists(pointer):
-        fs.delete(pointer, False)
-    if not fs.rename(staged, pointer):
-        raise RuntimeError(f"could not switch {root} to version {version}")
+    # Renaming over the old pointer is one step, so a crash leaves the old or the new version.
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(pointer.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    option = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(option, 1)
+    options[0] = option.OVERWRITE
+    files.rename(staged, pointer, options)
     return target
 
 
-def current_version_path(spark: SparkSession, root: str) -> str:
-    """Folder of the version the table's pointer names."""
+def _pointer_lines(spark: SparkSession, root: str) -> list[str]:
     fs, pointer = _hadoop_fs(spark, posixpath.join(root, "CURRENT"))
     stream = fs.open(pointer)
     reader = spark.sparkContext._jvm.java.io.BufferedReader(
-        spark.sparkContext._jvm.java.io.InputStreamReader(stream)
+        spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
     )
-    version = reader.readLine().strip()
+    lines = [reader.readLine(), reader.readLine()]
     reader.close()
-    return posixpath.join(root, "versions", version)
+    return lines
+
+
+def current_version_path(spark: SparkSession, root: str) -> str:
+    """Folder of the version the table's pointer names."""
+    return posixpath.join(root, "versions", _pointer_lines(spark, root)[0].strip())
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
-    """Read the current version of a table written by :func:`replace_table`."""
-    return spark.read.parquet(current_version_path(spark, root))
+    """Read the current version of a table written by :func:`replace_table`, with the schema it was written with.
+
+    The stated schema keeps partition values such as ``0700`` as text, and lets an empty table be read.
+    """
+    version, schema = _pointer_lines(spark, root)
+    stated = T.StructType.fromJson(json.loads(schema))
+    return spark.read.schema(stated).parquet(posixpath.join(root, "versions", version.strip())).select(*stated.names)

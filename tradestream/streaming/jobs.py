@@ -19,6 +19,7 @@ from __future__ import annotations
 import posixpath
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -55,6 +56,8 @@ class Outputs:
 
 
 def _start(df: DataFrame, name: str, fn, outputs: Outputs, trigger: dict, mode: str = "append") -> StreamingQuery:
+    # An empty batch lays out the output tables, so they can be read before, or without, any input.
+    fn(df.sparkSession.createDataFrame([], df.schema), -1)
     return (
         df.writeStream.queryName(name)
         .outputMode(mode)
@@ -271,15 +274,23 @@ def run_pipeline(
     return trades, means
 
 
+def _wait_a_second(query: StreamingQuery) -> None:
+    try:
+        query.awaitTermination(1)
+    except StreamingQueryException:
+        pass  # the caller reports it with the query's name
+
+
 def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
     """Wait until every query has stopped; if one fails, stop the others and raise its error."""
     try:
         while any(q.isActive for q in queries):
-            spark.streams.awaitAnyTermination()
-            spark.streams.resetTerminated()
             for q in queries:
                 if not q.isActive and q.exception() is not None:
                     raise RuntimeError(f"streaming query {q.name} failed: {q.exception()}")
+                # Wait on the given queries only: the session also remembers earlier ones that failed.
+                if q.isActive:
+                    _wait_a_second(q)
     finally:
         for q in queries:
             if q.isActive:
