@@ -78,6 +78,37 @@ def windowed_average(trades: DataFrame, width_seconds: int = 10) -> DataFrame:
     )
 
 
+def window_corrections(live: DataFrame, complete: DataFrame) -> DataFrame:
+    """Windows whose live value missed late trades, with the complete value and the live one beside it.
+
+    ``live`` and ``complete`` hold one row per symbol and window, as
+    :func:`windowed_average` returns them.  A window that the live stream
+    never emitted, because all its trades came too late, has 0 live trades
+    and no live mean.
+    """
+    seen = live.select(
+        F.col("symbol").alias("_symbol"),
+        F.col("window_start").alias("_start"),
+        F.col("trades").alias("_trades"),
+        F.col("avg_price_x_volume").alias("live_avg_price_x_volume"),
+    )
+    same = F.col("symbol").eqNullSafe(F.col("_symbol")) & (F.col("window_start") == F.col("_start"))
+    live_trades = F.coalesce("_trades", F.lit(0)).cast("long")
+    return (
+        complete.join(seen, same, "left")
+        .withColumn("live_trades", live_trades)
+        .filter("trades > live_trades")
+        .select(*complete.columns, "live_trades", "live_avg_price_x_volume")
+    )
+
+
+def corrected_windows(live: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The live windows with the corrected ones put in place of their own, or added."""
+    fixed = corrections.select(F.col("symbol").alias("_symbol"), F.col("window_start").alias("_start"))
+    same = F.col("symbol").eqNullSafe(F.col("_symbol")) & (F.col("window_start") == F.col("_start"))
+    return live.join(fixed, same, "left_anti").unionByName(corrections.select(*live.columns))
+
+
 def symbol_quantiles(
     df: DataFrame, value: Column, quantiles: dict[str, float], accuracy: int = 10000
 ) -> DataFrame:

@@ -14,16 +14,19 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradestream.operators.aggregates import corrected_windows, window_corrections, windowed_average
 from tradestream.operators.store import last_per_key
 from tradestream.plans import common as c
 from tradestream.schemas import FRAME_SCHEMA, MESSAGE_SCHEMA, TRADE_WRITE_SCHEMA
 from tradestream.session import new_work_dir
+from tradestream.sources.tables import read_current, replace_table
 from tradestream.streaming import jobs
-from tradestream.streaming.replay import windowed_means_as_streamed
 from tradestream.streaming.sources import files_per_chunk, land_for_replay, message_chunk, read_replay, time_chunk
 from tradestream.streaming.tables import read_trade_table
 
 DRAIN = {"availableNow": True}
+# How far the windowed stream's watermark trails the newest trade.
+WATERMARK_SECONDS = 10
 # Write-log columns the windowed means read.
 _WINDOW_COLUMNS = ("symbol", "trade_ts", "price", "volume", "batch_id")
 # Records per replayed micro-batch of the message log: the live job's cap.
@@ -156,14 +159,38 @@ def stream_running_average_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _live_windows(spark: SparkSession, root: str, mode: str) -> DataFrame:
+    """The windowed stream run over the write log, exact repeats taken once."""
+    work = new_work_dir(spark, f"windowed_mean_{mode}")
+    return jobs.run_windowed_mean_replay(spark, c.unique_writes(spark, root, *_WINDOW_COLUMNS), work, mode)
+
+
 def stream_windowed_average_update_job(spark: SparkSession, root: str) -> DataFrame:
-    """10-second windowed means as the live stream reports them in update mode, one micro-batch per batch id."""
-    return windowed_means_as_streamed(c.unique_writes(spark, root, *_WINDOW_COLUMNS), "batch_id", 10, 10, "update")
+    """10-second windowed means as the live stream last reports them in update mode, late trades dropped."""
+    return _live_windows(spark, root, "update")
 
 
 def stream_windowed_average_append_job(spark: SparkSession, root: str) -> DataFrame:
-    """10-second windowed means as the live stream emits them in append mode, one micro-batch per batch id."""
-    return windowed_means_as_streamed(c.unique_writes(spark, root, *_WINDOW_COLUMNS), "batch_id", 10, 10, "append")
+    """10-second windowed means as the live stream emits them in append mode, each window once when it closes."""
+    return _live_windows(spark, root, "append")
+
+
+def windowed_mean_correction_job(spark: SparkSession, root: str) -> DataFrame:
+    """Closed live windows that missed late trades, corrected in the stored windows; returns the corrections.
+
+    The stream writes its windows as it emits them.  Windows still open when
+    it ends are left alone.
+    """
+    live = _live_windows(spark, root, "append")
+    trades = c.unique_writes(spark, root, *_WINDOW_COLUMNS)
+    newest = trades.agg(F.max(F.unix_micros("trade_ts"))).first()[0]
+    closed = F.unix_micros("window_end") <= F.lit(newest).cast("long") - F.lit(WATERMARK_SECONDS * 1_000_000)
+    work = new_work_dir(spark, "corrected_windows")
+    corrections = posixpath.join(work, "corrections")
+    replace_table(window_corrections(live, windowed_average(trades, 10).filter(closed)), corrections)
+    found = read_current(spark, corrections)
+    replace_table(corrected_windows(live, found), posixpath.join(work, "windows"))
+    return found
 
 
 def _frame_stream(spark: SparkSession, root: str, work: str) -> DataFrame:
@@ -222,6 +249,16 @@ SELECT symbol, to_timestamp(ws / 1000000) AS window_start, to_timestamp((ws + 10
 FROM r GROUP BY symbol, ws HAVING ws + 10000000 <= max(final)
 """
 
+WINDOWED_MEAN_CORRECTION_SQL = _ACCEPTED_WINDOW_ROWS_SQL + """
+, live AS (SELECT symbol, ws, count(*) AS n, avg(x) AS m FROM r GROUP BY symbol, ws HAVING ws + 10000000 <= max(final)),
+whole AS (SELECT symbol, (epoch_us(trade_ts) // 10000000) * 10000000 AS ws, count(*) AS n, avg(price * volume) AS m
+          FROM t GROUP BY 1, 2)
+SELECT w.symbol, to_timestamp(w.ws / 1000000) AS window_start, to_timestamp((w.ws + 10000000) / 1000000) AS window_end,
+       w.n AS trades, w.m AS avg_price_x_volume, coalesce(live.n, 0) AS live_trades, live.m AS live_avg_price_x_volume
+FROM whole w LEFT JOIN live ON w.symbol IS NOT DISTINCT FROM live.symbol AND w.ws = live.ws
+WHERE w.n > coalesce(live.n, 0) AND w.ws + 10000000 <= (SELECT max(final) FROM wm)
+"""
+
 STREAM_RUNNING_AVERAGE_SQL = f"""
 SELECT symbol, count(*) AS trades, avg(price * volume) AS avg_price_x_volume, max(batch_id) AS last_batch_id
 FROM {c.SQL_DISTINCT_WRITES} GROUP BY symbol

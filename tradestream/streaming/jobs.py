@@ -17,6 +17,7 @@ same rows.
 from __future__ import annotations
 
 import posixpath
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
@@ -300,22 +301,48 @@ def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
             raise RuntimeError(f"streaming query {q.name} failed: {q.exception()}")
 
 
+@contextmanager
+def _settings(spark: SparkSession, **conf: str):
+    """Session settings for the queries started inside the block, restored afterwards."""
+    previous = {key: spark.conf.get(key, None) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def run_windowed_mean_replay(
     spark: SparkSession, writes: DataFrame, work_dir: str, mode: str = "update"
 ) -> DataFrame:
-    """Run the live windowed query over a write log, batch by batch, and return its final windows.
+    """Run the live windowed query over a write log, as if one micro-batch took each batch, and return its windows.
 
     The log is cut into chunks that one micro-batch may take together (see
-    ``streaming.replay.exact_replay_chunks``) with an empty micro-batch
-    between chunks, so the live query drops exactly the rows a
-    one-batch-per-micro-batch run with the watermark after the previous batch
-    would.  Returns the last emitted value of each window in update mode,
-    and every emitted row (each window once) in append mode.
+    ``streaming.replay.exact_replay_chunks``).  With a single stateful
+    operator, Spark can drop late rows against the watermark that the
+    previous micro-batch left, which the setting below asks for; its default
+    is one micro-batch behind.  A query keeps the settings it was started
+    with.  The state gets one partition per core, since every micro-batch
+    commits all of them.
+
+    Returns the last emitted value of each window in update mode, and every
+    emitted row (each window once) in append mode.
     """
     src = posixpath.join(work_dir, "source")
-    land_for_replay(exact_replay_chunks(writes), src, F.col("_replay_chunk"), separate=True)
+    land_for_replay(exact_replay_chunks(writes), src, F.col("_replay_chunk"))
     out = Outputs(posixpath.join(work_dir, "out"))
-    await_all(spark, [start_windowed_mean(read_replay(spark, src, writes.schema), out, mode, {"availableNow": True})])
+    conf = {
+        "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }
+    with _settings(spark, **conf):
+        query = start_windowed_mean(read_replay(spark, src, writes.schema), out, mode, {"availableNow": True})
+    await_all(spark, [query])
     emitted = spark.read.parquet(out.path("emissions"))
     if mode == "append":
         return emitted.select("symbol", "window_start", "window_end", "trades", "avg_price_x_volume")

@@ -24,7 +24,7 @@ _MICROS = 1_000_000
 
 
 def _running_watermarks(per_batch: DataFrame, batch_col: str, delay_micros: int, group_size: int) -> DataFrame:
-    """Watermark before and after each batch, and after the last one.
+    """Watermark before and after each batch, before its group of batches, and after the last batch.
 
     A running maximum over the batches, computed in two levels so that no
     single task orders every batch: within groups of ``group_size``
@@ -55,6 +55,7 @@ def _running_watermarks(per_batch: DataFrame, batch_col: str, delay_micros: int,
         batch_col,
         (before - delay).alias("_watermark_before"),
         (after - delay).alias("_watermark_after"),
+        (F.col("_before_group") - delay).alias("_watermark_before_group"),
         (F.col("_final") - delay).alias("_final_watermark"),
     )
 
@@ -81,7 +82,7 @@ def accepted_rows(
         trades.withColumn("window_start", start)
         .join(marks, batch_col)
         .filter(F.col("_watermark_before").isNull() | (window_end_micros > F.col("_watermark_before")))
-        .drop("_watermark_before")
+        .drop("_watermark_before", "_watermark_before_group")
     )
 
 
@@ -125,16 +126,19 @@ def exact_replay_chunks(
     batch_col: str = "batch_id",
     width_seconds: int = 10,
     delay_seconds: int = 10,
-    group_size: int = 17280,
+    group_size: int = 180,
 ) -> DataFrame:
     """Each row's replay chunk: consecutive batches that one live micro-batch may take together.
 
-    A micro-batch applies the watermark from before its first batch to all
-    of its rows, which can only keep more rows than batch-by-batch
-    processing.  A batch holding no row that the watermark drops can
-    therefore join the micro-batch before it without changing any result;
-    a batch with such a row must start a new one.  The chunk id is the batch
-    id of the chunk's first batch.
+    A micro-batch applies the watermark from before its first batch to all of
+    its rows, which can only keep more rows than batch-by-batch processing.
+    It therefore needs to start anew only where a late row lies behind the
+    watermark of its own batch but not behind that of the chunk.  Chunks start
+    at multiples of ``group_size`` batches (15 minutes of 5-second batches)
+    where that is enough for the late rows of the group, and otherwise at the
+    late row's batch.  Their number follows the time span and the slightly
+    late rows, not the volume.  The chunk id is its first batch id, or -1 for
+    the batches before the first start.
     """
     per_batch = trades.groupBy(batch_col).agg(F.max(F.unix_micros("trade_ts")).alias("_batch_max"))
     marks = _running_watermarks(per_batch, batch_col, delay_seconds * _MICROS, group_size)
@@ -142,26 +146,33 @@ def exact_replay_chunks(
         F.floor(F.unix_micros("trade_ts") / F.lit(width_seconds * _MICROS)) * F.lit(width_seconds * _MICROS)
         + F.lit(width_seconds * _MICROS)
     )
-    drops = (
+    late = (
         trades.join(marks, batch_col)
         .groupBy(batch_col)
-        .agg(F.max((window_end <= F.col("_watermark_before")).cast("int")).alias("_starts"))
+        .agg(
+            F.max(F.when(window_end <= F.col("_watermark_before"), window_end)).alias("_late"),
+            F.first("_watermark_before_group").alias("_before_group"),
+        )
     )
-    first = F.min(batch_col).over(Window.partitionBy())
-    starts = drops.select(
-        batch_col, F.when((F.col("_starts") == 1) | (F.col(batch_col) == first), F.col(batch_col)).alias("_start")
+    group = F.floor(F.col(batch_col) / F.lit(group_size))
+    group_is_enough = F.coalesce(F.col("_late") <= F.col("_before_group"), F.lit(False))
+    starts = late.select(
+        batch_col,
+        group.alias("_group"),
+        F.when(group_is_enough, group * F.lit(group_size)).alias("_group_start"),
+        F.when(F.col("_late").isNotNull() & ~group_is_enough, F.col(batch_col)).alias("_own_start"),
     )
-    # Running maximum of chunk starts, by batch id (the same two-level layout as the watermarks).
-    by_group = F.floor(F.col(batch_col) / F.lit(group_size))
-    grouped = starts.withColumn("_group", by_group)
-    in_group = Window.partitionBy("_group").orderBy(batch_col).rowsBetween(Window.unboundedPreceding, 0)
-    grouped = grouped.withColumn("_start_in_group", F.max("_start").over(in_group))
-    groups = grouped.groupBy("_group").agg(F.max("_start").alias("_group_start"))
-    carried = groups.select(
+    whole_group = Window.partitionBy("_group")
+    so_far = whole_group.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, 0)
+    in_group = starts.select(
+        batch_col,
         "_group",
-        F.max("_group_start").over(Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
+        F.greatest(F.max("_group_start").over(whole_group), F.max("_own_start").over(so_far)).alias("_start"),
     )
-    chunks = grouped.join(carried, "_group").select(
-        batch_col, F.coalesce("_start_in_group", "_carry").alias("_replay_chunk")
+    earlier = Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    groups = in_group.groupBy("_group").agg(F.max("_start").alias("_last_start"))
+    carried = groups.select("_group", F.max("_last_start").over(earlier).alias("_carry"))
+    chunks = in_group.join(carried, "_group").select(
+        batch_col, F.coalesce("_start", "_carry", F.lit(-1)).cast("long").alias("_replay_chunk")
     )
     return trades.join(chunks, batch_col)
