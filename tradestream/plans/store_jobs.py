@@ -13,6 +13,7 @@ from tradestream.operators.timeline import activity_sessions, last_price_grid
 from tradestream.plans import common as c
 from tradestream.session import new_work_dir
 from tradestream.sources.tables import read_current, replace_table
+from tradestream.streaming.maintenance import fold_new_batches, read_fold, read_maintained_table, table_changes
 
 WRITE_COLUMNS = [
     "uuid", "symbol", "trade_ts", "ingestion_ts", "price", "volume",
@@ -330,3 +331,31 @@ SELECT g.symbol, g.gap_start, g.gap_end,
                                 AND w.ingestion_ts < g.gap_end) AS trades_in_gap
 FROM g WHERE g.gap_start IS NOT NULL AND (epoch_us(g.gap_end) - epoch_us(g.gap_start)) / 1e6 > 60
 """
+
+
+# The maintained table holds the micro-batches up to this one before the run that is reported.
+FOLDED_BEFORE = 25920
+
+
+def trade_table_maintenance_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fold the later micro-batches into the maintained trade table; changes per symbol and trade date."""
+    table = new_work_dir(spark, "maintained_trades")
+    writes = c.writes(spark, root)
+    before = fold_new_batches(spark, writes, table, FOLDED_BEFORE)
+    last = fold_new_batches(spark, writes, table)
+    stored = read_maintained_table(spark, table)
+    if last is None:
+        return table_changes(stored, read_fold(spark, table, -1 if before is None else before).limit(0))
+    return table_changes(stored, read_fold(spark, table, last))
+
+
+TRADE_TABLE_MAINTENANCE_SQL = f"""
+WITH s AS (SELECT symbol, trade_ts::DATE AS trade_date, volume, batch_id, trade_ts FROM {c.SQL_STORED}),
+old AS (SELECT DISTINCT symbol, trade_ts, true AS known FROM trade_writes WHERE batch_id <= {FOLDED_BEFORE})
+SELECT s.symbol, s.trade_date, count(*) FILTER (WHERE known) AS rows_before,
+       count(*) FILTER (WHERE known IS NULL) AS inserted,
+       count(*) FILTER (WHERE known AND batch_id > {FOLDED_BEFORE}) AS replaced,
+       count(*) AS rows_after, sum(volume) AS volume_after
+FROM s LEFT JOIN old ON s.symbol IS NOT DISTINCT FROM old.symbol AND s.trade_ts IS NOT DISTINCT FROM old.trade_ts
+GROUP BY s.symbol, s.trade_date
+"""

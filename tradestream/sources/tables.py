@@ -37,7 +37,8 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
     table never gains the batch twice.
     """
     path = posixpath.join(root, f"batch_id={int(batch_id)}")
-    writer = df.write.mode("overwrite")
+    # The whole folder is replaced, also in sessions that overwrite single partitions by default.
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -50,6 +51,13 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def complete_batches(spark: SparkSession, root: str) -> list[int]:
+    """Ids of the batches that :func:`write_batch` has finished writing under ``root``."""
+    fs, folder = _hadoop_fs(spark, posixpath.join(root, "batch_id=*", "_SUCCESS"))
+    found = fs.globStatus(folder) or []
+    return [int(f.getPath().getParent().getName().split("=", 1)[1]) for f in found]
+
+
 def replace_table(
     df: DataFrame,
     root: str,
