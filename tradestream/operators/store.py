@@ -48,3 +48,26 @@ def stored_trades(writes: DataFrame) -> DataFrame:
     are pushed below it by the optimizer), since both are part of the key.
     """
     return last_per_key(writes, STORE_KEY, WRITE_ORDER)
+
+
+def without_repeated_emissions(means: DataFrame, span_seconds: int = 30, slice_seconds: int = 3600) -> DataFrame:
+    """The mean history without rows that a retried emission wrote again under a new id.
+
+    A row is a repeat when the row before it of the same symbol and value, by
+    time and then id, is at most ``span_seconds`` older; in a chain of repeats
+    only the first row stays.  Time is cut into slices, each of which also
+    sees the last ``span_seconds`` before it, so a value that never changes
+    does not gather in one task.
+    """
+    micros = F.unix_micros("ingestion_ts")
+    span, width = F.lit(span_seconds * 1_000_000), F.lit(slice_seconds * 1_000_000)
+    own = F.floor(micros / width)
+    seen_by = F.array_distinct(F.array(own, F.floor((micros + span) / width)))
+    before = Window.partitionBy("symbol", "avg_price_x_volume", "_slice").orderBy("ingestion_ts", "uuid")
+    gap = micros - F.lag(micros).over(before)
+    return (
+        means.withColumn("_slice", F.explode(seen_by))
+        .withColumn("_repeat", F.coalesce(gap <= span, F.lit(False)))
+        .filter((F.col("_slice") == own) & ~F.col("_repeat"))
+        .select(*means.columns)
+    )

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradestream.functions.columns import conditions_text, notional
+from tradestream.functions.columns import conditions_text, notional, symbol_bucket
 from tradestream.operators import aggregates as agg
 from tradestream.operators import quality
-from tradestream.operators.store import stored_trades
+from tradestream.operators.store import stored_trades, without_repeated_emissions
+from tradestream.operators.symbols import with_repaired_symbols
 from tradestream.operators.timeline import activity_sessions, last_price_grid
 from tradestream.plans import common as c
 from tradestream.session import new_work_dir
@@ -359,3 +360,44 @@ SELECT s.symbol, s.trade_date, count(*) FILTER (WHERE known) AS rows_before,
 FROM s LEFT JOIN old ON s.symbol IS NOT DISTINCT FROM old.symbol AND s.trade_ts IS NOT DISTINCT FROM old.trade_ts
 GROUP BY s.symbol, s.trade_date
 """
+
+
+def mean_history_repair_job(spark: SparkSession, root: str) -> DataFrame:
+    """The mean history cleaned of emissions that a retry wrote twice; the stored history is replaced."""
+    table = new_work_dir(spark, "mean_history")
+    cleaned = without_repeated_emissions(c.means(spark, root))
+    replace_table(cleaned.select("uuid", "symbol", "avg_price_x_volume", "ingestion_ts"), table)
+    return read_current(spark, table)
+
+
+MEAN_HISTORY_REPAIR_SQL = """
+SELECT uuid, symbol, avg_price_x_volume, ingestion_ts FROM mean_writes m
+WHERE NOT EXISTS (
+    SELECT 1 FROM mean_writes o
+    WHERE o.symbol = m.symbol AND o.avg_price_x_volume = m.avg_price_x_volume
+      AND ((o.ingestion_ts < m.ingestion_ts AND o.ingestion_ts >= m.ingestion_ts - INTERVAL 30 SECOND)
+           OR (o.ingestion_ts = m.ingestion_ts AND o.uuid < m.uuid)))
+"""
+
+
+def trade_symbol_repair_job(spark: SparkSession, root: str) -> DataFrame:
+    """The trade table with padded and wrongly cased symbols moved to the listed one, the last write winning."""
+    table = new_work_dir(spark, "repaired_trades")
+    repaired = stored_trades(with_repaired_symbols(c.writes(spark, root), c.catalogue(spark, root)))
+    columns = [
+        "symbol", "trade_ts", "written_symbol", "uuid", "ingestion_ts", "price", "volume", "trade_conditions", "type",
+    ]
+    bucketed = repaired.select(*columns, symbol_bucket("symbol").alias("symbol_bucket"))
+    replace_table(bucketed, table, partition_by=["symbol_bucket"], sort_within=["symbol", "trade_ts"])
+    return read_current(spark, table).select(*columns)
+
+
+TRADE_SYMBOL_REPAIR_SQL = """
+WITH l AS (SELECT DISTINCT symbol, lower(trim(symbol, ' ')) AS k FROM symbol_catalogue),
+u AS (SELECT k, min(symbol) AS listed FROM l GROUP BY k HAVING count(*) = 1),
+w AS (SELECT t.* EXCLUDE (symbol), t.symbol AS written_symbol,
+             CASE WHEN t.symbol IN (SELECT symbol FROM l) THEN t.symbol ELSE coalesce(u.listed, t.symbol) END AS symbol
+      FROM trade_writes t LEFT JOIN u ON lower(trim(t.symbol, ' ')) = u.k)
+SELECT symbol, trade_ts, written_symbol, uuid, ingestion_ts, price, volume, trade_conditions, type FROM w
+QUALIFY row_number() OVER (PARTITION BY symbol, trade_ts ORDER BY batch_id DESC, write_seq DESC) = 1
+"""

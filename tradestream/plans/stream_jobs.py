@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 
 from tradestream.operators.aggregates import corrected_windows, window_corrections, windowed_average
 from tradestream.operators.store import last_per_key
+from tradestream.operators.symbols import invalid_tickers, subscribed_symbols
 from tradestream.plans import common as c
 from tradestream.schemas import FRAME_SCHEMA, MESSAGE_SCHEMA, TRADE_WRITE_SCHEMA
 from tradestream.session import new_work_dir
+from tradestream.sources.frames import distinct_frames, frame_checks
 from tradestream.sources.tables import read_current, replace_table
 from tradestream.streaming import jobs
+from tradestream.streaming.publishing import append_in_order, subscribed_messages
 from tradestream.streaming.sources import files_per_chunk, land_for_replay, message_chunk, read_replay, time_chunk
 from tradestream.streaming.tables import read_trade_table
 
@@ -223,6 +226,40 @@ def frames_to_message_log_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out.path("messages")).select("frame_id", "value")
 
 
+def feed_to_store_run_job(
+    spark: SparkSession, root: str, records_per_batch: int = MAX_RECORDS_PER_BATCH
+) -> DataFrame:
+    """The whole system on the landed frames: the final trade table, each symbol's final running mean beside it.
+
+    Rejected frames are stored with their reason and invalid tickers with
+    their request counts.  Accepted frames are published in order of arrival
+    and both branches consume that log.
+    """
+    work = new_work_dir(spark, "whole_system")
+    requests, catalogue = c.requests(spark, root), c.catalogue(spark, root)
+    replace_table(invalid_tickers(requests, catalogue), posixpath.join(work, "invalid_tickers"))
+    checked = frame_checks(distinct_frames(c.frames(spark, root))).persist()
+    rejected = checked.filter(F.col("reject_reason").isNotNull()).select("frame_id", "received_at", "reject_reason")
+    replace_table(rejected, posixpath.join(work, "quarantine"))
+
+    symbols = [r.symbol for r in subscribed_symbols(requests, catalogue).collect()]
+    messages = subscribed_messages(checked.filter(F.col("reject_reason").isNull()), symbols)
+    log = append_in_order(messages, ["received_at", "frame_id"], posixpath.join(work, "published"))
+    src = posixpath.join(work, "source")
+    land_for_replay(log, src, message_chunk(records_per_batch))
+    checked.unpersist()
+
+    out = posixpath.join(work, "out")
+    streams = [read_replay(spark, src, MESSAGE_SCHEMA) for _ in range(2)]
+    jobs.await_all(spark, list(jobs.run_pipeline(*streams, out, DRAIN, DRAIN)))
+    trades = read_trade_table(spark, jobs.Outputs(posixpath.join(out, "trades")).path("trades"))
+    history = jobs.read_mean_history(spark, jobs.Outputs(posixpath.join(out, "means")))
+    means = jobs.latest_means(history).select("symbol", "avg_price_x_volume")
+    return trades.join(means, "symbol").select(
+        "symbol", "trade_ts", "ingestion_ts", "price", "trade_conditions", "type", "uuid", "volume", "avg_price_x_volume"
+    )
+
+
 # A row of micro-batch b is dropped when its 10-second window ended at or
 # before the watermark after batch b - 1 (greatest trade time so far minus 10 s).
 _ACCEPTED_WINDOW_ROWS_SQL = """
