@@ -8,8 +8,9 @@ are compared on their full sets.
 
 Copies never meet in pairs.  Equal sets are one node, and the members of a band's bucket are
 compared with the one that meets most others.  Members that this leaves outside its component
-are compared with the next ``PARTNERS`` members of each bucket they are in by the same order: with
-everyone in a smaller bucket, and with those most like the rest in a larger one.
+are compared with the next ``PARTNERS`` members of each bucket they are in by the same order, which
+joins nearly all that belong together; those still apart are then compared with everyone else in
+their buckets, so no link is lost to the order.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ BINS = BANDS * ROWS
 # Two bits of each coordinate give a cheap bound: sets alike by PERCENT differ in 38 of 384 bits
 # on average with a deviation of 7, so more than MOST_BITS apart means that they are not.
 MOST_BITS = 86
+# Every item of a set flips one of these bits, so two sets differ in at least as many items as bits.
+PARITY_BITS = 1024
 PARTNERS = 16
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -64,7 +67,7 @@ def _lists(rows: np.ndarray) -> pa.Array:
 
 
 def sketches(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id, row, n_shingles, node, bands, bits`` of every document of ``doc_id, row, text``.
+    """``doc_id, row, n_shingles, node, bands, bits, parity`` of every document of ``doc_id, row, text``.
 
     ``node`` is a 64-bit hash of the whole set, the same for equal sets.
     """
@@ -79,22 +82,29 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
         for i in range(ROWS):
             keys = mix(keys * np.uint64(0xD6E8FEB86659FD93) + bands[:, :, i])
         bits = np.packbits(np.concatenate([coordinates & np.uint64(1), coordinates >> np.uint64(1) & np.uint64(1)], axis=1).astype(np.uint8), axis=1)
+        parity = np.packbits(np.array([np.bincount((s % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1 for s in sets], np.uint8).reshape(len(sets), PARITY_BITS), axis=1)
         node = mix(np.array([s.sum(dtype=np.uint64) for s in sets], dtype=np.uint64) + full.astype(np.uint64))
         return pa.RecordBatch.from_arrays(
-            [part.column("doc_id"), part.column("row"), pa.array(full, pa.int64()), pa.array(node.view(np.int64)), _lists(keys), _lists(np.ascontiguousarray(bits))],
-            names=["doc_id", "row", "n_shingles", "node", "bands", "bits"],
+            [part.column("doc_id"), part.column("row"), pa.array(full, pa.int64()), pa.array(node.view(np.int64)), _lists(keys), _lists(np.ascontiguousarray(bits)), _lists(parity)],
+            names=["doc_id", "row", "n_shingles", "node", "bands", "bits", "parity"],
         )
 
-    return over_slices(docs, "text", work, "doc_id long, row long, n_shingles long, node long, bands array<long>, bits array<long>")
+    return over_slices(docs, "text", work, "doc_id long, row long, n_shingles long, node long, bands array<long>, bits array<long>, parity array<long>")
 
 
-def _may_be_alike(a: str, b: str):
-    """Bounds that no pair of alike sets breaks: set sizes, and sketch bits up to a chance of 1e-9."""
+def _bits_apart(a: str, b: str, bits: int):
     apart = F.lit(0)
-    for i in range(BINS * 2 // 64):
-        apart = apart + F.bit_count(F.get(f"{a}.bits", F.lit(i)).bitwiseXOR(F.get(f"{b}.bits", F.lit(i))))
+    for i in range(bits // 64):
+        apart = apart + F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i))))
+    return apart
+
+
+def _may_be_alike(a: str, b: str):
+    """Bounds that no pair of alike sets breaks: set sizes, differing items, and sketch bits up to a chance of 1e-9."""
     sizes = 100 * F.least(f"{a}.n", f"{b}.n") >= PERCENT * F.greatest(f"{a}.n", f"{b}.n")
-    return sizes & (apart <= MOST_BITS)
+    sketched = _bits_apart(f"{a}.bits", f"{b}.bits", 2 * BINS) <= MOST_BITS
+    differing = _bits_apart(f"{a}.parity", f"{b}.parity", PARITY_BITS) * (100 + PERCENT)
+    return sizes & sketched & (differing <= (F.col(f"{a}.n") + F.col(f"{b}.n")) * (100 - PERCENT))
 
 
 def confirmed_links(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
@@ -129,36 +139,48 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5) -> DataFrame:
     made = saved(sketches(source, size), "near_duplicate_sketches")
     full = made.filter("n_shingles > 0")
     nodes = full.groupBy("node").agg(F.min("row").alias("row"), F.min("doc_id").alias("first_id"))
-    nodes = full.select("node", "row", "n_shingles", "bands", "bits").join(nodes, ["node", "row"]).dropDuplicates(["node"])
+    nodes = full.select("node", "row", "n_shingles", "bands", "bits", "parity").join(nodes, ["node", "row"]).dropDuplicates(["node"])
     nodes = saved(nodes, "near_duplicate_nodes")
 
     members = nodes.select("node", F.explode("bands").alias("band"))
     members = saved(members.join(members.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1"), "band"), "near_duplicate_buckets")
     # The member that meets most others is the likeliest to be what the others were edited from.
     met = members.groupBy("node").agg(F.sum("n").alias("met"))
-    members = saved(members.join(met, "node").select("band", "node", "met"), "near_duplicate_members")
-    leads = members.groupBy("band").agg(F.max(F.struct("met", "node")).alias("lead")).select("band", "lead.node")
+    place = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("met"), F.desc("node")))
+    members = saved(members.join(met, "node").select("band", "node", place.alias("place")), "near_duplicate_members")
+    leads = members.filter("place = 1").select("band", "node")
     led = members.join(leads.withColumnRenamed("node", "lead"), "band").filter("node <> lead").select(F.col("node").alias("a"), F.col("lead").alias("b"))
-    brief = nodes.select("node", F.struct(F.col("n_shingles").alias("n"), "bits").alias("facts"))
+    brief = nodes.select("node", F.struct(F.col("n_shingles").alias("n"), "bits", "parity").alias("facts"))
 
     def links(pairs: DataFrame) -> DataFrame:
         near = pairs.join(brief.select(F.col("node").alias("a"), F.col("facts").alias("fa")), "a").join(brief.select(F.col("node").alias("b"), F.col("facts").alias("fb")), "b")
-        near = saved(near.filter(_may_be_alike("fa", "fb")).select("a", "b"), "near_duplicate_pairs")
+        return confirmed(near.filter(_may_be_alike("fa", "fb")).select("a", "b"))
+
+    def confirmed(near: DataFrame) -> DataFrame:
+        near = saved(near, "near_duplicate_pairs")
         wanted = near.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "row"), "node")
         texts = source.select("row", "text").join(wanted, "row").dropDuplicates(["node"]).select("node", "text")
         return confirmed_links(near, saved(texts, "near_duplicate_texts"), size)
 
-    found = saved(links(led.distinct()), "near_duplicate_links")
-    groups = saved(connected_components(found), "near_duplicate_groups")
+    def sides(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Bucket members outside the component of their bucket's lead, and all members of such buckets."""
+        placed = members.join(groups, "node", "left").select("band", "node", "place", F.coalesce("component", "node").alias("component"))
+        main = placed.join(leads, ["band", "node"]).select("band", F.col("component").alias("main"))
+        apart = placed.join(main, "band").filter("component <> main")
+        others = placed.join(apart.select("band").distinct(), "band", "left_semi")
+        one, two = (d.select("band", F.col("node").alias(k), F.col("component").alias(f"c{k}"), *more) for d, k, more in ((apart, "a", []), (others, "b", ["place"])))
+        return one, two
 
-    placed = members.join(groups, "node", "left").select("band", "node", "met", F.coalesce("component", "node").alias("component"))
-    main = placed.join(leads, ["band", "node"]).select("band", F.col("component").alias("main"))
-    apart = placed.join(main, "band").filter("component <> main")
-    shown = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("met"), "node"))
-    partners = placed.join(apart.select("band").distinct(), "band", "left_semi").withColumn("place", shown).filter(F.col("place") <= PARTNERS)
-    one, two = (d.select("band", F.col("node").alias(k), F.col("component").alias(f"c{k}")) for d, k in ((apart, "a"), (partners, "b")))
-    across = one.join(two, "band").filter("ca <> cb").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    found = found.unionByName(links(across))
+    found = saved(links(led.distinct()), "near_duplicate_links")
+    one, two = sides(saved(connected_components(found), "near_duplicate_groups"))
+    across = one.join(two.filter(F.col("place") <= PARTNERS), "band").filter("ca <> cb")
+    found = saved(found.unionByName(links(across.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())), "near_duplicate_links")
+    # Whatever is still apart meets the rest of its buckets; the bounds are tested inside the join, so only likely pairs leave it.
+    one, two = sides(saved(connected_components(found), "near_duplicate_groups"))
+    one = one.join(brief.select(F.col("node").alias("a"), F.col("facts").alias("fa")), "a")
+    two = two.filter(F.col("place") > PARTNERS).join(brief.select(F.col("node").alias("b"), F.col("facts").alias("fb")), "b")
+    rest = one.join(two, "band").filter((F.col("ca") != F.col("cb")) & _may_be_alike("fa", "fb"))
+    found = found.unionByName(confirmed(rest.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()))
     groups = saved(connected_components(found), "near_duplicate_groups")
 
     named = nodes.select("node").join(groups, "node").join(full.groupBy("node").agg(F.min("doc_id").alias("first_id")), "node")
