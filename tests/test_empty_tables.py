@@ -22,6 +22,12 @@ JOBS = [
     stream_jobs.stream_running_average_job,
     stream_jobs.frames_stream_to_trades_job,
     stream_jobs.frames_to_message_log_job,
+    stream_jobs.stream_windowed_average_update_job,
+    stream_jobs.windowed_mean_correction_job,
+    stream_jobs.feed_to_store_run_job,
+    store_jobs.trade_table_maintenance_job,
+    store_jobs.trade_symbol_repair_job,
+    store_jobs.mean_history_repair_job,
 ]
 
 
