@@ -237,6 +237,26 @@ def test_replayed_log_keeps_the_per_trigger_cap(spark):
     assert history.groupBy("symbol", "batch_id").count().filter("count > 1").count() == 0
 
 
+def test_mean_branch_state_does_not_follow_the_session_shuffle_setting(spark, small):
+    from tradestream.plans import common
+    from tradestream.schemas import MESSAGE_SCHEMA
+    from tradestream.streaming.sources import message_chunk
+
+    work = tempfile.mkdtemp(prefix="mean-state-")
+    src = os.path.join(work, "source")
+    land_for_replay(common.messages(spark, small), src, message_chunk(1000))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        out = jobs.Outputs(os.path.join(work, "out"))
+        q = jobs.start_mean_branch(read_replay(spark, src, MESSAGE_SCHEMA), out, {"availableNow": True})
+        jobs.await_all(spark, [q])
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert {s["numShufflePartitions"] for p in q.recentProgress for s in p["stateOperators"]} == {jobs.MEAN_STATE_PARTITIONS}
+
+
 def test_trade_branch_on_a_processing_time_trigger(spark, small):
     from tradestream.plans import common
     from tradestream.schemas import MESSAGE_SCHEMA
