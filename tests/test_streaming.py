@@ -218,6 +218,21 @@ def test_live_windowed_stream_on_real_batches_equals_replay(spark, small, mode):
     assert rows_of_spark(live) == rows_of_spark(replay)
 
 
+@pytest.mark.parametrize("mode", ["update", "append"])
+def test_windowed_replay_runs_few_micro_batches_however_many_rows_are_late(spark, mode):
+    # Made-up writes: each batch is ten seconds on, and its second row is late by just over the allowed delay.
+    rows = []
+    for b in range(400):
+        for k, sec in enumerate((10 * b, 10 * b - 35, 10 * b - 12)):
+            ts = T0 + dt.timedelta(seconds=sec)
+            rows.append((f"u{b}-{k}", "AB"[b % 2], ts, ts, 1.0 + b, 1.0 + k, None, "trade", b, k))
+    writes = spark.createDataFrame(rows, TRADE_WRITE_SCHEMA)
+    work = tempfile.mkdtemp(prefix="late-windows-")
+    live = jobs.run_windowed_mean_replay(spark, writes, work, mode)
+    assert rows_of_spark(live) == rows_of_spark(windowed_means_as_streamed(writes, output_mode=mode))
+    assert len(os.listdir(os.path.join(work, "out", "_checkpoint", "offsets"))) < 60
+
+
 def test_replayed_log_keeps_the_per_trigger_cap(spark):
     from tradestream.plans import common
     from tradestream.schemas import MESSAGE_SCHEMA

@@ -326,8 +326,8 @@ def run_windowed_mean_replay(
 ) -> DataFrame:
     """Run the live windowed query over a write log, as if one micro-batch took each batch, and return its windows.
 
-    The log is cut into chunks that one micro-batch may take together (see
-    ``streaming.replay.exact_replay_chunks``).  With a single stateful
+    The log is cut into chunks that one micro-batch may take together, late
+    rows coming one chunk later (see ``streaming.replay.exact_replay_chunks``).  With a single stateful
     operator, Spark can drop late rows against the watermark that the
     previous micro-batch left, which the setting below asks for; its default
     is one micro-batch behind.  A query keeps the settings it was started

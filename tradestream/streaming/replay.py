@@ -21,32 +21,39 @@ from tradestream.functions.columns import notional
 from tradestream.functions.time import utc_floor
 
 _MICROS = 1_000_000
+# Rows that one micro-batch of a replayed write log takes, and the fewest micro-batches a log is cut into.
+ROWS_PER_CHUNK = 250_000
+LEAST_CHUNKS = 12
 
 
 def _running_watermarks(per_batch: DataFrame, batch_col: str, delay_micros: int, group_size: int) -> DataFrame:
-    """Watermark before and after each batch, before its group of batches, and after the last batch.
+    """Watermark before and after each batch and after the last one, and the number of rows before the batch.
 
-    A running maximum over the batches, computed in two levels so that no
-    single task orders every batch: within groups of ``group_size``
+    A running maximum and sum over the batches, computed in two levels so
+    that no single task orders every batch: within groups of ``group_size``
     consecutive batch ids, then across the (far fewer) groups.
     """
     delay = F.lit(delay_micros)
     grouped = per_batch.withColumn("_group", F.floor(F.col(batch_col) / F.lit(group_size)))
     in_group = Window.partitionBy("_group").orderBy(batch_col)
+    earlier = in_group.rowsBetween(Window.unboundedPreceding, -1)
     grouped = grouped.select(
         batch_col,
         "_group",
-        F.max("_batch_max").over(in_group.rowsBetween(Window.unboundedPreceding, -1)).alias("_before_in_group"),
+        F.max("_batch_max").over(earlier).alias("_before_in_group"),
         F.max("_batch_max").over(in_group.rowsBetween(Window.unboundedPreceding, 0)).alias("_upto_in_group"),
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_rows_before_in_group"),
     )
     groups = per_batch.groupBy(F.floor(F.col(batch_col) / F.lit(group_size)).alias("_group")).agg(
-        F.max("_batch_max").alias("_group_max")
+        F.max("_batch_max").alias("_group_max"), F.sum("_rows").alias("_group_rows")
     )
-    across = Window.orderBy("_group")
+    across = Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     carried = groups.select(
         "_group",
-        F.max("_group_max").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_before_group"),
+        F.max("_group_max").over(across).alias("_before_group"),
         F.max("_group_max").over(Window.partitionBy()).alias("_final"),
+        F.coalesce(F.sum("_group_rows").over(across), F.lit(0)).alias("_rows_before_group"),
+        F.sum("_group_rows").over(Window.partitionBy()).alias("_all_rows"),
     )
     joined = grouped.join(carried, "_group")
     before = F.greatest("_before_group", "_before_in_group")
@@ -55,11 +62,19 @@ def _running_watermarks(per_batch: DataFrame, batch_col: str, delay_micros: int,
         batch_col,
         (before - delay).alias("_watermark_before"),
         (after - delay).alias("_watermark_after"),
-        (F.col("_before_group") - delay).alias("_watermark_before_group"),
         (F.col("_final") - delay).alias("_final_watermark"),
+        (F.col("_rows_before_group") + F.col("_rows_before_in_group")).alias("_rows_before"),
+        "_all_rows",
     )
 
 
+def _batch_marks(trades: DataFrame, batch_col: str, delay_seconds: int, group_size: int) -> DataFrame:
+    per_batch = trades.groupBy(batch_col).agg(
+        F.max(F.unix_micros("trade_ts")).alias("_batch_max"), F.count(F.lit(1)).alias("_rows")
+    )
+    return _running_watermarks(per_batch, batch_col, delay_seconds * _MICROS, group_size)
+
+
 def accepted_rows(
     trades: DataFrame,
     batch_col: str = "batch_id",
@@ -74,15 +89,14 @@ def accepted_rows(
     drops rows whose window ended at or before the
     watermark after the previous batch.
     """
-    per_batch = trades.groupBy(batch_col).agg(F.max(F.unix_micros("trade_ts")).alias("_batch_max"))
-    marks = _running_watermarks(per_batch, batch_col, delay_seconds * _MICROS, group_size)
+    marks = _batch_marks(trades, batch_col, delay_seconds, group_size)
     start = utc_floor("trade_ts", width_seconds)
     window_end_micros = F.unix_micros(F.col("window_start")) + F.lit(width_seconds * _MICROS)
     return (
         trades.withColumn("window_start", start)
         .join(marks, batch_col)
         .filter(F.col("_watermark_before").isNull() | (window_end_micros > F.col("_watermark_before")))
-        .drop("_watermark_before", "_watermark_before_group")
+        .drop("_watermark_before", "_rows_before", "_all_rows")
     )
 
 
@@ -126,53 +140,32 @@ def exact_replay_chunks(
     batch_col: str = "batch_id",
     width_seconds: int = 10,
     delay_seconds: int = 10,
-    group_size: int = 180,
+    group_size: int = 17280,
+    rows_per_chunk: int = ROWS_PER_CHUNK,
+    least_chunks: int = LEAST_CHUNKS,
 ) -> DataFrame:
-    """Each row's replay chunk: consecutive batches that one live micro-batch may take together.
-
-    A micro-batch applies the watermark from before its first batch to all of
-    its rows, which can only keep more rows than batch-by-batch processing.
-    It therefore needs to start anew only where a late row lies behind the
-    watermark of its own batch but not behind that of the chunk.  Chunks start
-    at multiples of ``group_size`` batches (15 minutes of 5-second batches)
-    where that is enough for the late rows of the group, and otherwise at the
-    late row's batch.  Their number follows the time span and the slightly
-    late rows, not the volume.  The chunk id is its first batch id, or -1 for
-    the batches before the first start.
+    """Each row's replay chunk: rows that one live micro-batch may take together without changing any window.
+
+    A chunk holds consecutive batches with about ``rows_per_chunk`` rows, or
+    fewer where the log would make up less than ``least_chunks``.  Their
+    number follows the volume, not the time span or the late rows.
+
+    A micro-batch compares all its rows with the watermark from before its
+    first batch, so it would take in a row that is late only against the
+    earlier batches of its own chunk.  Such rows, and all others whose window
+    ended at or before the watermark their batch met, therefore come with the
+    next chunk.  The watermark never falls, so the stream drops them there,
+    and a row that was in time stays in its chunk and is kept.
     """
-    per_batch = trades.groupBy(batch_col).agg(F.max(F.unix_micros("trade_ts")).alias("_batch_max"))
-    marks = _running_watermarks(per_batch, batch_col, delay_seconds * _MICROS, group_size)
-    window_end = (
-        F.floor(F.unix_micros("trade_ts") / F.lit(width_seconds * _MICROS)) * F.lit(width_seconds * _MICROS)
-        + F.lit(width_seconds * _MICROS)
-    )
-    late = (
-        trades.join(marks, batch_col)
-        .groupBy(batch_col)
-        .agg(
-            F.max(F.when(window_end <= F.col("_watermark_before"), window_end)).alias("_late"),
-            F.first("_watermark_before_group").alias("_before_group"),
-        )
+    marks = _batch_marks(trades, batch_col, delay_seconds, group_size)
+    size = F.least(F.lit(rows_per_chunk), F.ceil(F.col("_all_rows") / F.lit(least_chunks)))
+    chunks = marks.select(batch_col, "_watermark_before", F.floor(F.col("_rows_before") / size).alias("_chunk_of_batch"))
+    window_end = (F.floor(F.unix_micros("trade_ts") / F.lit(width_seconds * _MICROS)) + F.lit(1)) * F.lit(
+        width_seconds * _MICROS
     )
-    group = F.floor(F.col(batch_col) / F.lit(group_size))
-    group_is_enough = F.coalesce(F.col("_late") <= F.col("_before_group"), F.lit(False))
-    starts = late.select(
-        batch_col,
-        group.alias("_group"),
-        F.when(group_is_enough, group * F.lit(group_size)).alias("_group_start"),
-        F.when(F.col("_late").isNotNull() & ~group_is_enough, F.col(batch_col)).alias("_own_start"),
-    )
-    whole_group = Window.partitionBy("_group")
-    so_far = whole_group.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, 0)
-    in_group = starts.select(
-        batch_col,
-        "_group",
-        F.greatest(F.max("_group_start").over(whole_group), F.max("_own_start").over(so_far)).alias("_start"),
-    )
-    earlier = Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
-    groups = in_group.groupBy("_group").agg(F.max("_start").alias("_last_start"))
-    carried = groups.select("_group", F.max("_last_start").over(earlier).alias("_carry"))
-    chunks = in_group.join(carried, "_group").select(
-        batch_col, F.coalesce("_start", "_carry", F.lit(-1)).cast("long").alias("_replay_chunk")
+    late = F.coalesce(window_end <= F.col("_watermark_before"), F.lit(False))
+    return (
+        trades.join(chunks, batch_col)
+        .withColumn("_replay_chunk", F.col("_chunk_of_batch") + late.cast("long"))
+        .drop("_watermark_before", "_chunk_of_batch")
     )
-    return trades.join(chunks, batch_col)
