@@ -39,6 +39,22 @@ def _partition_files(path):
     return out
 
 
+def test_merge_finds_touched_partitions_without_a_shuffle_by_symbol(spark):
+    from tradestream.streaming.tables import touched_partitions
+
+    table = spark.createDataFrame([("A", 1), ("A", 2), ("B", 3)], "symbol string, n int")
+    incoming = spark.createDataFrame([("A",), ("A",), ("C",)], "symbol string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a log too large to broadcast
+    try:
+        touched = touched_partitions(table, incoming)
+        plan = touched._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.n for r in touched.collect()) == [1, 2]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_merge_rewrites_only_partitions_with_incoming_keys(spark):
     from tradestream.streaming.tables import merge_into_trade_table, read_merged_table, write_trade_table
 
