@@ -17,6 +17,9 @@ from tradestream.llm.repeated_text import without_repeats
 from tradestream.llm.text import saved
 from tradestream.sources.tables import read_table
 
+# Fifty words take 200 bytes even where they are short, three letters and a blank each.
+PASSAGE_BYTES = 200
+
 
 def name_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` to the language of the text; documents in none of the known languages go."""
@@ -37,8 +40,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that stand elsewhere too out of the texts."""
-    cut = without_repeats(docs)
+    """Cut passages that stand elsewhere too out of the texts, from about 50 short words on."""
+    cut = without_repeats(docs, PASSAGE_BYTES)
     # A cut may fall inside a character; what is left of it goes too.
     kept, mark = F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\uFFFD")
     whole = F.when(F.contains("text", mark), kept).otherwise(F.replace(kept, mark, F.lit("")))
